@@ -20,18 +20,23 @@ from quire.sources import tables
 from quire.sources.collections import CollectionStore
 
 
-def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per request_id (logged copies are identical), with the
-    collection and k each request resolves to."""
+def resolve_requests(requests: DataFrame) -> DataFrame:
+    """Add the collection (``collection_name``) and ``k`` each request
+    resolves to: null collection means the default, null top_k means 10."""
     return (
-        tables.read_table(spark, tables_dir, REQUESTS_TABLE)
-        .dropDuplicates(["request_id"])
+        requests
         .withColumn("collection_name",
                     F.coalesce(F.col("collection"), F.lit(config.DEFAULT_COLLECTION)))
         .withColumn("k", F.coalesce(F.col("top_k"), F.lit(config.DEFAULT_TOP_K)).cast("int"))
     )
 
 
+def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per request_id (logged copies are identical), resolved."""
+    return resolve_requests(
+        tables.read_table(spark, tables_dir, REQUESTS_TABLE).dropDuplicates(["request_id"]))
+
+
 def vector_reason(requests: DataFrame, descriptors: DataFrame) -> DataFrame:
     """Add ``reason``: why a request cannot be answered from its vector (the
     first rule that applies), or 'ok'."""
