@@ -15,6 +15,7 @@ from quire.functions import text as T
 from quire.functions.ids import derive_doc_id as doc_id_of
 from quire.operators import staging
 from quire.operators.embed import HashingEncoder, embed
+from quire.plans import sql_text
 from quire.sources import tables, versioned
 from quire.workspace import new_run_folder
 
@@ -152,3 +153,78 @@ def validate_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows += [(name, rule, int(counts[rule]), passes) for rule in staging.RULES]
     return spark.createDataFrame(
         rows, "table_name string, rule string, violations bigint, passes boolean")
+
+
+# ---- reference SQL (DuckDB, tables registered as views) --------------------
+
+_ROWS = "SELECT row_number() OVER () AS row_no, * FROM chunk_rows"
+
+READ_CHUNK_TABLE_SQL = f"SELECT row_no, source_path, text_chunk FROM ({_ROWS})"
+
+CLEAN_WHITESPACE_SQL = (
+    "SELECT row_no, trim(regexp_replace(text_chunk, '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g'), ' ') "
+    f"AS clean FROM ({_ROWS})"
+)
+
+SLIDING_WINDOW_CHUNKS_SQL = f"""
+WITH w AS (SELECT row_no, {sql_text.words_sql('text_chunk')} AS w FROM ({_ROWS}))
+SELECT row_no,
+       CASE WHEN len(w) = 0 THEN CAST([] AS VARCHAR[])
+            ELSE list_transform(generate_series(0, greatest(len(w) - 51, 0), 450),
+                                lambda s: array_to_string(w[s + 1:s + 500], ' ')) END AS chunks
+FROM w
+"""
+
+DERIVE_DOC_ID_SQL = f"""
+SELECT source_path, {sql_text.doc_id_sql('source_path')} AS doc_id
+FROM (SELECT DISTINCT source_path FROM chunk_rows WHERE source_path IS NOT NULL)
+"""
+
+_NUMBERED = f"""
+WITH k AS (SELECT row_no, source_path, text_chunk, {sql_text.doc_id_sql('source_path')} AS doc_id
+           FROM ({_ROWS}))
+SELECT row_no, source_path, text_chunk, doc_id,
+       CASE WHEN doc_id IS NOT NULL
+            THEN row_number() OVER (PARTITION BY doc_id ORDER BY row_no) END AS chunk_id
+FROM k
+"""
+
+ASSIGN_CHUNK_ID_SQL = f"SELECT row_no, doc_id, CAST(chunk_id AS BIGINT) AS chunk_id FROM ({_NUMBERED})"
+
+LIMIT_CHUNKS_SQL = f"""
+SELECT row_no, doc_id, CAST(chunk_id AS BIGINT) AS chunk_id, text_chunk FROM ({_NUMBERED})
+WHERE source_path IS NOT NULL ORDER BY row_no LIMIT {DEFAULT_ROW_LIMIT}
+"""
+
+STAGING_ACCEPTANCE_CHECK_SQL = f"""
+SELECT doc_id, count(*) AS n_rows, min(chunk_id) AS min_chunk_id, max(chunk_id) AS max_chunk_id,
+       (min(chunk_id) = 1 AND max(chunk_id) = count(*) AND count(DISTINCT chunk_id) = count(*))
+         AS contiguous,
+       count(DISTINCT source_path) AS n_paths
+FROM ({_NUMBERED}) WHERE source_path IS NOT NULL GROUP BY doc_id
+"""
+
+_STAGED = f"""
+SELECT row_number() OVER () AS row_no, CAST(doc_id AS VARCHAR) AS doc_id,
+       {sql_text.chunk_number_sql('chunk_id')} AS chunk_id,
+       coalesce(text_chunk, '') AS text_chunk, source_path
+FROM staged_chunks
+"""
+
+COERCE_STAGING_SQL = f"""
+SELECT row_no, doc_id, chunk_id, text_chunk, source_path,
+       (doc_id IS NOT NULL AND chunk_id IS NOT NULL) AS ok
+FROM ({_STAGED})
+"""
+
+BUILD_RECORDS_SQL = f"""
+SELECT row_no, doc_id || ':' || CAST(chunk_id AS VARCHAR) AS id, text_chunk,
+       {{'doc_id': doc_id, 'chunk_id': chunk_id, 'source_path': source_path}} AS metadata
+FROM ({_STAGED}) WHERE doc_id IS NOT NULL AND chunk_id IS NOT NULL
+"""
+
+DEDUPE_STAGED_IDS_SQL = f"""
+SELECT id, arg_max(text_chunk, row_no) AS text_chunk, arg_max(metadata, row_no) AS metadata,
+       count(*) AS n_rows
+FROM ({BUILD_RECORDS_SQL}) GROUP BY id
+"""

@@ -15,6 +15,7 @@ from quire import config
 from quire.functions import text as T
 from quire.functions import vectors as V
 from quire.operators import upsert
+from quire.plans import sql_text
 from quire.sources import tables
 from quire.sources.collections import CollectionStore
 from quire.workspace import new_run_folder
@@ -146,3 +147,74 @@ def stale_tail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, _, result = _apply_log(spark, tables_dir, "stale-tail")
     store.publish(descriptors=result.descriptors, records=result.records)
     return upsert.stale_tails(store.records(), result.applied)
+
+
+# ---- reference SQL (DuckDB, tables registered as views) --------------------
+
+COLLECTION_COUNT_SQL = """
+SELECT n.collection, CAST(count(r.id) AS BIGINT) AS n_records
+FROM (SELECT name AS collection FROM collections
+      UNION SELECT DISTINCT collection FROM collection_records) n
+LEFT JOIN collection_records r ON r.collection = n.collection
+GROUP BY n.collection
+"""
+
+LIST_COLLECTIONS_SQL = """
+SELECT c.name, c.metric, c.dimension, c.encoder,
+       CAST(count(r.id) AS BIGINT) AS n_records,
+       CAST(count(DISTINCT r.metadata.doc_id) AS BIGINT) AS n_docs
+FROM collections c LEFT JOIN collection_records r ON r.collection = c.name
+GROUP BY c.name, c.metric, c.dimension, c.encoder
+"""
+
+COLLECTION_VECTOR_CHECK_SQL = """
+WITH r AS (
+  SELECT r.*, d.dimension,
+         sqrt(list_sum(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * x))) AS norm,
+         list_bool_and(list_transform(embedding, lambda x: x = 0)) AS is_zero
+  FROM collection_records r LEFT JOIN collections d ON d.name = r.collection)
+SELECT collection, count(*) AS n_records,
+       count_if(dimension IS NULL OR len(embedding) <> dimension) AS wrong_width,
+       count_if(coalesce(is_zero, true)) AS zero,
+       count_if(NOT coalesce(is_zero, true) AND abs(norm - 1.0) > 1e-3) AS not_unit,
+       count_if(text_chunk = '') AS empty_text
+FROM r GROUP BY collection
+"""
+
+SNIPPET_SQL = f"""
+WITH n AS (SELECT collection, id,
+                  array_to_string({sql_text.words_sql('text_chunk')}, ' ') AS norm
+           FROM collection_records)
+SELECT collection, id,
+       CASE WHEN length(norm) <= 220 THEN norm
+            ELSE rtrim(substr(norm, 1, 217), ' ') || '...' END AS snippet
+FROM n
+"""
+
+_WIDTHS = """
+WITH u AS (SELECT DISTINCT ON (batch_id, seq) * FROM record_upserts ORDER BY batch_id, seq),
+     firsts AS (SELECT collection, arg_min(len(embedding), (sent_at, batch_id, seq)) AS first_width
+                FROM u GROUP BY collection),
+     widths AS (SELECT coalesce(f.collection, c.name) AS collection,
+                       CAST(coalesce(c.dimension, f.first_width) AS INTEGER) AS expected
+                FROM firsts f FULL JOIN collections c ON c.name = f.collection),
+     checked AS (SELECT u.*, w.expected, CAST(len(u.embedding) AS INTEGER) AS actual
+                 FROM u LEFT JOIN widths w USING (collection))
+"""
+
+UPSERT_REJECTS_SQL = _WIDTHS + """
+SELECT batch_id, seq, collection, id, expected, actual FROM checked
+WHERE actual IS DISTINCT FROM expected
+"""
+
+COLLECTION_UPSERT_SQL = _WIDTHS + """,
+     winners AS (SELECT collection, id,
+                        arg_max(embedding, (sent_at, batch_id, seq)) AS embedding,
+                        arg_max(text_chunk, (sent_at, batch_id, seq)) AS text_chunk,
+                        arg_max(metadata, (sent_at, batch_id, seq)) AS metadata
+                 FROM checked WHERE actual = expected GROUP BY collection, id)
+SELECT collection, id, embedding, text_chunk, metadata FROM collection_records r
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.collection = r.collection AND w.id = r.id)
+UNION ALL
+SELECT collection, id, embedding, text_chunk, metadata FROM winners
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quire import config
 from quire.functions import text as T
 from quire.operators import report, search
+from quire.plans import sql_text
 from quire.plans.collections import REQUESTS_TABLE, open_store, requested_names
 from quire.sources import tables
 from quire.sources.collections import CollectionStore
@@ -194,3 +195,68 @@ def search_tool_content(spark: SparkSession, tables_dir: str) -> DataFrame:
         blank.alias("is_error"),
         F.when(blank, report.missing_query_blocks()).otherwise(report.tool_blocks()).alias("blocks"),
     )
+
+
+# ---- reference SQL (DuckDB, tables registered as views) --------------------
+
+_REQUESTS = """
+SELECT DISTINCT ON (request_id) *,
+       coalesce(collection, 'academic_papers_collection') AS collection_name,
+       CAST(coalesce(top_k, 10) AS INTEGER) AS k
+FROM search_requests ORDER BY request_id
+"""
+
+_STRIPPED = f"""
+SELECT request_id, {sql_text.strip_sql('query')} AS q FROM ({_REQUESTS})
+"""
+
+PREPARE_QUERIES_DEFAULT_SQL = f"""
+SELECT request_id, CASE WHEN coalesce(q, '') = '' THEN '{config.DEFAULT_QUESTION}' ELSE q END
+         AS query_clean,
+       coalesce(q, '') = '' AS defaulted
+FROM ({_STRIPPED})
+"""
+
+PREPARE_QUERIES_REJECT_SQL = f"""
+SELECT request_id, CASE WHEN coalesce(q, '') <> '' THEN q END AS query_clean,
+       CASE WHEN coalesce(q, '') = '' THEN '{config.MISSING_QUERY_ERROR}' END AS error
+FROM ({_STRIPPED})
+"""
+
+_REASONS = f"""
+SELECT r.*, c.dimension,
+       CASE WHEN coalesce({sql_text.strip_sql('r.query')}, '') = '' THEN 'blank_query'
+            WHEN c.name IS NULL THEN 'unknown_collection'
+            WHEN r.query_embedding IS NULL THEN 'missing_vector'
+            WHEN len(r.query_embedding) <> c.dimension THEN 'wrong_width'
+            WHEN r.k <= 0 THEN 'bad_k'
+            ELSE 'ok' END AS reason
+FROM ({_REQUESTS}) r LEFT JOIN collections c ON c.name = r.collection_name
+"""
+
+REQUEST_VECTOR_CHECK_SQL = f"SELECT reason, count(*) AS n_requests FROM ({_REASONS}) GROUP BY reason"
+
+SEARCH_REQUESTS_TOP_K_SQL = f"""
+WITH q AS (SELECT * FROM ({_REASONS}) WHERE reason = 'ok'),
+     s AS (SELECT q.request_id, q.k, v.id, v.text_chunk, v.metadata,
+                  {sql_text.cosine_distance_sql('q.query_embedding', 'v.embedding')} AS distance
+           FROM q JOIN collection_records v
+             ON v.collection = q.collection_name AND len(v.embedding) = len(q.query_embedding)),
+     r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, id) AS rank
+           FROM s)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, id, distance, text_chunk, metadata
+FROM r WHERE rank <= k
+"""
+
+COSINE_TOP_K_SQL = f"""
+WITH q AS (SELECT r.* FROM ({_REQUESTS}) r JOIN collections c ON c.name = r.collection_name
+           WHERE r.collection_name = '{config.DEFAULT_COLLECTION}'
+             AND len(r.query_embedding) = c.dimension),
+     s AS (SELECT q.request_id, v.id,
+                  {sql_text.cosine_distance_sql('q.query_embedding', 'v.embedding')} AS distance
+           FROM q JOIN collection_records v
+             ON v.collection = q.collection_name AND len(v.embedding) = len(q.query_embedding)),
+     r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, id) AS rank
+           FROM s)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, id, distance FROM r WHERE rank <= {config.DEFAULT_TOP_K}
+"""

@@ -1,0 +1,28 @@
+"""Collection and search jobs against their reference SQL."""
+
+import pytest
+
+from conftest import tables_dir
+from quire.plans import collections, search
+from reference import assert_same
+
+CASES = [
+    (collections.collection_count, collections.COLLECTION_COUNT_SQL),
+    (collections.list_collections, collections.LIST_COLLECTIONS_SQL),
+    (collections.collection_vector_check, collections.COLLECTION_VECTOR_CHECK_SQL),
+    (collections.snippet, collections.SNIPPET_SQL),
+    (collections.upsert_rejects, collections.UPSERT_REJECTS_SQL),
+    (collections.collection_upsert, collections.COLLECTION_UPSERT_SQL),
+    (search.prepare_queries_default, search.PREPARE_QUERIES_DEFAULT_SQL),
+    (search.prepare_queries_reject, search.PREPARE_QUERIES_REJECT_SQL),
+    (search.request_vector_check, search.REQUEST_VECTOR_CHECK_SQL),
+    (search.search_requests_top_k, search.SEARCH_REQUESTS_TOP_K_SQL),
+    (search.cosine_top_k, search.COSINE_TOP_K_SQL),
+]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference(spark, data, job, sql):
+    d = tables_dir(data)
+    assert_same(job(spark, d), d, sql)
