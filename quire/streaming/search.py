@@ -1,8 +1,9 @@
 """Streaming search: requests are answered as they arrive.
 
-Requests logged twice are identical rows, so a watermarked de-duplication on
-(request_id, received_at) answers each once while keeping bounded state;
-requests arriving late (up to ``lateness``) are still answered.  Each
+Requests logged twice are identical rows, so a streaming de-duplication on
+request_id answers each once.  It keeps no watermark: a request is answered
+however late it arrives, and the seen ids live in the query's state store
+(one key per request; use the RocksDB provider for large streams).  Each
 micro-batch is scored against the store's current snapshot and its hits are
 written under ``epoch=<batch id>``, replaced if the batch is replayed, so a
 restart neither loses nor repeats answers.
@@ -29,10 +30,9 @@ def results_table(spark: SparkSession, out_folder: str) -> DataFrame:
 
 
 def start_search(stream: DataFrame, store: CollectionStore, out_folder: str,
-                 checkpoint: str, lateness: str = "3 hours") -> StreamingQuery:
+                 checkpoint: str) -> StreamingQuery:
     out = out_folder.rstrip("/")
-    deduped = stream.withWatermark("received_at", lateness).dropDuplicates(
-        ["request_id", "received_at"])
+    deduped = stream.dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
