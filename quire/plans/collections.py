@@ -122,7 +122,7 @@ def collection_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected rows are written next to it with their reason."""
     store, _, result = _apply_log(spark, tables_dir, "upsert")
     result.rejects.write.parquet(f"{store.root}/rejects/v{store.version() + 1:08d}")
-    store.publish(descriptors=result.descriptors, records=result.records)
+    store.upsert(result.winners, descriptors=result.descriptors)
     return store.records()
 
 
@@ -145,7 +145,7 @@ def upsert_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_tail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records beyond the newest chunk count upserted for their document."""
     store, _, result = _apply_log(spark, tables_dir, "stale-tail")
-    store.publish(descriptors=result.descriptors, records=result.records)
+    store.upsert(result.winners, descriptors=result.descriptors)
     return upsert.stale_tails(store.records(), result.applied)
 
 

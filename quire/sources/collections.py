@@ -6,8 +6,17 @@ A store is a folder with:
   descriptor table and the records table of that version;
 * ``descriptors/vNNNNNNNN/``: one row per collection (name, metric,
   dimension, encoder, created_at);
-* ``records/vNNNNNNNN/``: one row per (collection, id), partitioned by
-  collection so a search reads only the collection it needs.
+* ``records/vNNNNNNNN/``: the base snapshot, one row per (collection, id),
+  partitioned by collection so a search reads only the collection it needs;
+* ``deltas/vNNNNNNNN/``: records upserted since the base, one folder per
+  upsert, newest last.
+
+An upsert writes only its own records as a delta, so its cost follows the
+size of the batch, not of the collection.  Readers resolve the deltas (the
+newest row per key wins) and drop the base rows they replace with an
+anti-join whose build side is the delta keys, broadcast while they are few.
+Once the deltas hold more than a share of the base, the next upsert
+compacts them into a new base.
 
 Readers take the highest pointer.  A writer writes a whole new version and
 then creates the next pointer, so a job that stops half-way leaves the
@@ -50,6 +59,13 @@ DESCRIPTOR_SCHEMA = T.StructType([
 ])
 
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
+
+# Delta keys are broadcast to the base anti-join while they number at most
+# this many rows; deltas are compacted into the base once they exceed
+# COMPACT_SHARE of its rows (and at least COMPACT_MIN_ROWS).
+MAX_BROADCAST_DELTA_ROWS = 2_000_000
+COMPACT_SHARE = 0.1
+COMPACT_MIN_ROWS = 100_000
 DESCRIPTOR_COLUMNS = [f.name for f in DESCRIPTOR_SCHEMA.fields]
 
 
@@ -104,12 +120,34 @@ class CollectionStore:
         return self.spark.read.schema(DESCRIPTOR_SCHEMA).parquet(p["descriptors"]).select(
             *DESCRIPTOR_COLUMNS)
 
+    def _read_records(self, path: str) -> DataFrame:
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
+
     def records(self, collection: str | None = None) -> DataFrame:
+        """The current records: the base with the deltas applied."""
         p = self._pointer()
-        df = self.spark.read.schema(RECORD_SCHEMA).parquet(p["records"]).select(*RECORD_COLUMNS)
+        base = self._read_records(p["records"])
+        deltas = p.get("deltas", [])
         if collection is not None:
-            df = df.where(F.col("collection") == F.lit(collection))
-        return df
+            base = base.where(F.col("collection") == F.lit(collection))
+        if not deltas:
+            return base
+        parts = None
+        for n, d in enumerate(deltas):
+            part = self._read_records(d["path"]).withColumn("_seg", F.lit(n))
+            if collection is not None:
+                part = part.where(F.col("collection") == F.lit(collection))
+            parts = part if parts is None else parts.unionByName(part)
+        newest = (
+            parts.groupBy("collection", "id")
+            .agg(F.max_by(F.struct("embedding", "text_chunk", "metadata"), "_seg").alias("_r"))
+            .select("collection", "id", "_r.*")
+        )
+        keys = newest.select("collection", "id")
+        if sum(d["rows"] for d in deltas) <= MAX_BROADCAST_DELTA_ROWS:
+            keys = F.broadcast(keys)
+        kept = base.join(keys, ["collection", "id"], "left_anti")
+        return kept.unionByName(newest.select(*RECORD_COLUMNS))
 
     def count(self) -> DataFrame:
         """collection, n_records for every described or populated collection."""
@@ -141,12 +179,45 @@ class CollectionStore:
             (records.select(*RECORD_COLUMNS).write.mode("errorifexists")
              .partitionBy("collection").parquet(path))
             entry["records"] = path
+            entry["base_rows"] = self._read_records(path).count()
+            entry["deltas"] = []
         else:
             entry["records"] = current["records"]
+            entry["base_rows"] = current.get("base_rows")
+            entry["deltas"] = current.get("deltas", [])
+        return self._commit(version, entry)
+
+    def _commit(self, version: int, entry: dict) -> int:
         fs.mkdirs(self.spark, self.root)
         fs.write_text_new(self.spark, f"{self.root}/_v{version:08d}.json", json.dumps(entry))
         return version
 
+    def upsert(self, records: DataFrame, descriptors: DataFrame | None = None) -> int:
+        """Insert or replace ``records`` (one row per (collection, id)) by
+        writing them as a new delta, together with new ``descriptors`` if
+        given, in one version; compacts the deltas into a new base once they
+        outgrow their share of it.  Returns the new version."""
+        current = self._pointer()
+        version = self.version() + 1
+        if descriptors is not None:
+            dpath = f"{self.root}/descriptors/v{version:08d}"
+            descriptors.select(*DESCRIPTOR_COLUMNS).write.mode("errorifexists").parquet(dpath)
+            current = dict(current, descriptors=dpath)
+        path = f"{self.root}/deltas/v{version:08d}"
+        (records.select(*RECORD_COLUMNS).write.mode("errorifexists")
+         .partitionBy("collection").parquet(path))
+        rows = self._read_records(path).count()
+        deltas = current.get("deltas", []) + [{"path": path, "rows": rows}]
+        base_rows = current.get("base_rows")
+        if base_rows is None:
+            base_rows = self._read_records(current["records"]).count()
+        entry = {"version": version, "descriptors": current["descriptors"],
+                 "records": current["records"], "base_rows": base_rows, "deltas": deltas}
+        self._commit(version, entry)
+        if sum(d["rows"] for d in deltas) > max(COMPACT_MIN_ROWS, COMPACT_SHARE * base_rows):
+            return self.publish(records=self.records())
+        return version
+
     def get_or_create(self, names: DataFrame, encoder: str | None = None,
                       dimension: int | None = None) -> DataFrame:
         """Open each name in ``names`` (column ``name``), creating an empty
