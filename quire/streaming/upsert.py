@@ -14,9 +14,10 @@ State kept between micro-batches (versioned folders under ``state_root``):
   the dimension of collections the log creates.
 
 Each micro-batch merges its rows into both tables (grouped ``max_by`` /
-``min_by``: replaying a batch gives the same state), then publishes the
-seed snapshot with the current winners applied, and writes the batch's
-rejected rows under ``rejects/epoch=<batch id>``.
+``min_by``: replaying a batch gives the same state), upserts into the store
+the current winners of just the keys the batch touched (a delta the size of
+the batch), and writes the batch's rejected rows under
+``rejects/epoch=<batch id>``.
 """
 
 from __future__ import annotations
@@ -39,9 +40,8 @@ def _read_or_none(spark: SparkSession, folder: str) -> DataFrame | None:
     return versioned.read(spark, folder) if versioned.current_path(spark, folder) else None
 
 
-def start_upsert(stream: DataFrame, store: CollectionStore, seed_records: DataFrame,
-                 seed_descriptors: DataFrame, state_root: str,
-                 checkpoint: str) -> StreamingQuery:
+def start_upsert(stream: DataFrame, store: CollectionStore, seed_descriptors: DataFrame,
+                 state_root: str, checkpoint: str) -> StreamingQuery:
     root = state_root.rstrip("/")
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -73,22 +73,21 @@ def start_upsert(stream: DataFrame, store: CollectionStore, seed_records: DataFr
         expected = firsts.join(dims, "collection", "full").select(
             "collection",
             F.coalesce("dimension", "width").cast("int").alias("expected"))
+        touched = rows.select(*KEY).distinct()
         winners = (
-            latest.join(F.broadcast(expected), "collection")
+            latest.join(touched, KEY, "left_semi")
+            .join(F.broadcast(expected), "collection")
             .where(F.col("width") == F.col("expected"))
             .groupBy(*KEY).agg(F.max_by(F.struct(*PAYLOAD), _order()).alias("_w"))
             .select(*KEY, "_w.*")
         )
-        kept = seed_records.join(winners.select(*KEY), KEY, "left_anti")
         created = expected.join(seed_descriptors.select(F.col("name").alias("collection")),
                                 "collection", "left_anti").join(firsts, "collection")
         descriptors = seed_descriptors.select(*DESCRIPTOR_COLUMNS).unionByName(created.select(
             F.col("collection").alias("name"), F.lit(config.METRIC).alias("metric"),
             F.col("expected").alias("dimension"), F.lit(None).cast("string").alias("encoder"),
             F.col("first.sent_at").alias("created_at")))
-        store.publish(descriptors=descriptors,
-                      records=kept.select(*RECORD_COLUMNS).unionByName(
-                          winners.select(*RECORD_COLUMNS)))
+        store.upsert(winners.select(*RECORD_COLUMNS), descriptors=descriptors)
         rejects = rows.join(F.broadcast(expected), "collection").where(
             F.col("width") != F.col("expected")).select(
             "batch_id", "seq", "collection", "id", "expected", F.col("width").alias("actual"),
