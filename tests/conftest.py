@@ -1,20 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ["paper_files", "chunk_rows", "staged_chunks", "collections",
-               "collection_records", "record_upserts", "search_requests"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-from conftest import TABLE_NAMES
+from tabledata import TABLE_NAMES
 
 
 def run_sql(tables_dir: str, sql: str):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import tables_dir
+from tabledata import tables_dir
 from quire.plans import chunks
 from reference import assert_same
 
