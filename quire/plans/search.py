@@ -157,9 +157,13 @@ def search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's result as one JSON document (query, top_k, results)."""
     nested = _nested(spark, tables_dir, "json")
-    return nested.select(
+    # Top-level fields keep explicit nulls; inside the hits a null
+    # source_path is left out of the metadata object.
+    head = F.to_json(F.struct("query", "top_k"), {"ignoreNullFields": "false"})
+    return nested.withColumn("_head", head).select(
         "request_id",
-        F.to_json(F.struct("query", "top_k", "results")).alias("json"),
+        F.concat(F.expr("substr(_head, 1, length(_head) - 1)"), F.lit(',"results":'),
+                 F.to_json("results"), F.lit("}")).alias("json"),
     )
 
 
