@@ -109,6 +109,25 @@ def cosine_top_k(spark: SparkSession, tables_dir: str,
         "qkey", "request_id")
 
 
+def record_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each stored record is returned among the logged requests'
+    hits, with its best rank and mean distance: records that dominate
+    answers (often repeated or boilerplate chunks) show up first.
+
+    One row per (collection, id) returned at least once.  Built on the
+    ranked hits (at most k per request), grouped with partial aggregation.
+    """
+    store = _store_with_requested(spark, tables_dir, "hit-counts")
+    requests = distinct_requests(spark, tables_dir)
+    hits = answer(spark, store, requests, with_payload=False)
+    named = hits.join(requests.select("request_id", "collection_name"), "request_id")
+    return named.groupBy(F.col("collection_name").alias("collection"), "id").agg(
+        F.count(F.lit(1)).alias("n_hits"),
+        F.min("rank").alias("best_rank"),
+        F.avg("distance").alias("mean_distance"),
+    )
+
+
 def request_vector_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per reason they cannot be answered from their vector."""
     store = open_store(spark, tables_dir, "request-check")
@@ -264,3 +283,11 @@ WITH q AS (SELECT r.* FROM ({_REQUESTS}) r JOIN collections c ON c.name = r.coll
            FROM s)
 SELECT request_id, CAST(rank AS INTEGER) AS rank, id, distance FROM r WHERE rank <= {config.DEFAULT_TOP_K}
 """
+
+RECORD_HIT_COUNTS_SQL = f"""
+WITH h AS ({SEARCH_REQUESTS_TOP_K_SQL}),
+     r AS ({_REQUESTS})
+SELECT r.collection_name AS collection, h.id, count(*) AS n_hits, min(h.rank) AS best_rank,
+       avg(h.distance) AS mean_distance
+FROM h JOIN r USING (request_id) GROUP BY r.collection_name, h.id
+"""
