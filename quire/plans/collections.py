@@ -105,9 +105,7 @@ def collection_get_or_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open every collection the search requests name, creating unknown ones
     empty with a cosine descriptor; running it again changes nothing."""
     store = open_store(spark, tables_dir, "get-or-create")
-    names = requested_names(spark, tables_dir)
-    store.get_or_create(names)
-    return store.get_or_create(names)
+    return store.get_or_create(requested_names(spark, tables_dir))
 
 
 def _apply_log(spark: SparkSession, tables_dir: str, label: str):
@@ -218,3 +216,44 @@ WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.collection = r.collection AND
 UNION ALL
 SELECT collection, id, embedding, text_chunk, metadata FROM winners
 """
+
+COLLECTION_GET_OR_CREATE_SQL = f"""
+WITH n AS (SELECT DISTINCT coalesce(collection, '{config.DEFAULT_COLLECTION}') AS name
+           FROM search_requests)
+SELECT n.name, c.name IS NOT NULL AS existed, CAST(count(r.id) AS BIGINT) AS n_records,
+       'cosine' AS metric, c.dimension
+FROM n LEFT JOIN collections c ON c.name = n.name
+       LEFT JOIN collection_records r ON r.collection = n.name
+GROUP BY n.name, c.name, c.dimension
+"""
+
+UPSERT_BATCH_SUMMARY_SQL = _WIDTHS + """,
+     applied AS (SELECT * FROM checked WHERE actual = expected),
+     cls AS (
+       SELECT a.batch_id, a.sent_at,
+              lag(struct_pack(e := a.embedding, t := a.text_chunk, m := a.metadata)) OVER w AS prev,
+              CASE WHEN r.id IS NOT NULL
+                   THEN struct_pack(e := r.embedding, t := r.text_chunk, m := r.metadata) END AS stored,
+              struct_pack(e := a.embedding, t := a.text_chunk, m := a.metadata) AS cur
+       FROM applied a LEFT JOIN collection_records r ON r.collection = a.collection AND r.id = a.id
+       WINDOW w AS (PARTITION BY a.collection, a.id ORDER BY a.sent_at, a.batch_id, a.seq)),
+     kinds AS (
+       SELECT batch_id, sent_at,
+              CASE WHEN coalesce(prev, stored) IS NULL THEN 'inserted'
+                   WHEN coalesce(prev, stored) IS NOT DISTINCT FROM cur THEN 'unchanged'
+                   ELSE 'replaced' END AS kind
+       FROM cls
+       UNION ALL
+       SELECT batch_id, sent_at, 'rejected' FROM checked WHERE actual IS DISTINCT FROM expected),
+     per AS (
+       SELECT batch_id, min(sent_at) AS sent_at,
+              count_if(kind = 'inserted') AS inserted, count_if(kind = 'replaced') AS replaced,
+              count_if(kind = 'unchanged') AS unchanged, count_if(kind = 'rejected') AS rejected
+       FROM kinds GROUP BY batch_id)
+SELECT batch_id, inserted, replaced, unchanged, rejected,
+       CAST((SELECT count(*) FROM collection_records)
+            + sum(inserted) OVER (ORDER BY sent_at, batch_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS count_after
+FROM per
+"""

@@ -20,7 +20,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("data", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, data, job, sql):
     d = tables_dir(data)

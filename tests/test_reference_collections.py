@@ -13,6 +13,8 @@ CASES = [
     (collections.snippet, collections.SNIPPET_SQL),
     (collections.upsert_rejects, collections.UPSERT_REJECTS_SQL),
     (collections.collection_upsert, collections.COLLECTION_UPSERT_SQL),
+    (collections.collection_get_or_create, collections.COLLECTION_GET_OR_CREATE_SQL),
+    (collections.upsert_batch_summary, collections.UPSERT_BATCH_SUMMARY_SQL),
     (search.prepare_queries_default, search.PREPARE_QUERIES_DEFAULT_SQL),
     (search.prepare_queries_reject, search.PREPARE_QUERIES_REJECT_SQL),
     (search.request_vector_check, search.REQUEST_VECTOR_CHECK_SQL),
@@ -21,7 +23,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("data", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, data, job, sql):
     d = tables_dir(data)
