@@ -9,7 +9,8 @@ State kept between micro-batches (versioned folders under ``state_root``):
 
 * ``latest``: per (collection, id, vector width) the request with the
   largest order seen so far: whatever the widths turn out to be valid,
-  the winner per key is among these rows;
+  the winner per key is among these rows.  It is a keyed delta table, so a
+  micro-batch writes only the rows of the keys it touches;
 * ``firsts``: per collection the width of its earliest request, which fixes
   the dimension of collections the log creates.
 
@@ -49,13 +50,15 @@ def start_upsert(stream: DataFrame, store: CollectionStore, seed_descriptors: Da
         rows = batch.dropDuplicates(["batch_id", "seq"]).withColumn(
             "width", F.size("embedding").cast("int"))
         cols = KEY + ["width"] + PAYLOAD + ORDER
-        prev = _read_or_none(spark, f"{root}/latest")
-        merged = rows.select(*cols) if prev is None else prev.select(*cols).unionByName(
-            rows.select(*cols))
-        latest = merged.groupBy(*KEY, "width").agg(
+        state = versioned.KeyedDeltaTable(spark, f"{root}/latest", KEY + ["width"])
+        touched = rows.select(*KEY).distinct()
+        prev = state.read()
+        merged = rows.select(*cols)
+        if prev is not None:
+            merged = prev.join(touched, KEY, "left_semi").select(*cols).unionByName(merged)
+        state.merge(merged.groupBy(*KEY, "width").agg(
             F.max_by(F.struct(*PAYLOAD, *ORDER), _order()).alias("_r")
-        ).select(*KEY, "width", "_r.*")
-        versioned.write(latest, f"{root}/latest")
+        ).select(*KEY, "width", "_r.*"))
 
         first_rows = rows.groupBy("collection").agg(
             F.min(_order()).alias("first"), F.min_by("width", _order()).alias("width"))
@@ -66,14 +69,13 @@ def start_upsert(stream: DataFrame, store: CollectionStore, seed_descriptors: Da
             F.min("first").alias("first"), F.min_by("width", "first").alias("width"))
         versioned.write(firsts, f"{root}/firsts")
 
-        latest = versioned.read(spark, f"{root}/latest")
+        latest = state.read()
         firsts = versioned.read(spark, f"{root}/firsts")
         dims = seed_descriptors.select(F.col("name").alias("collection"), "dimension")
         # One row per collection name: small by construction.
         expected = firsts.join(dims, "collection", "full").select(
             "collection",
             F.coalesce("dimension", "width").cast("int").alias("expected"))
-        touched = rows.select(*KEY).distinct()
         winners = (
             latest.join(touched, KEY, "left_semi")
             .join(F.broadcast(expected), "collection")
