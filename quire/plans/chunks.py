@@ -155,7 +155,7 @@ def validate_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows, "table_name string, rule string, violations bigint, passes boolean")
 
 
-# ---- reference SQL (DuckDB, tables registered as views) --------------------
+# ---- the same results stated in SQL (DuckDB, tables registered as views) ----
 
 _ROWS = "SELECT row_number() OVER () AS row_no, * FROM chunk_rows"
 

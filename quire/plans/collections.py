@@ -147,7 +147,7 @@ def stale_tail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.stale_tails(store.records(), result.applied)
 
 
-# ---- reference SQL (DuckDB, tables registered as views) --------------------
+# ---- the same results stated in SQL (DuckDB, tables registered as views) ----
 
 COLLECTION_COUNT_SQL = """
 SELECT n.collection, CAST(count(r.id) AS BIGINT) AS n_records

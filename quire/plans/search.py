@@ -220,7 +220,7 @@ def search_tool_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, tables registered as views) --------------------
+# ---- the same results stated in SQL (DuckDB, tables registered as views) ----
 
 _REQUESTS = """
 SELECT DISTINCT ON (request_id) *,

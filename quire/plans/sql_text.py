@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL that tests run on DuckDB.
+"""Shared pieces of the SQL restatements that tests run on DuckDB.
 
-The reference queries restate what a job returns in plain SQL over the
+The restatements say what a job returns in plain SQL over the
 input tables (registered as views under their table names), so tests can
 compare the Spark job with an independent formulation.
 """

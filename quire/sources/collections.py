@@ -163,7 +163,7 @@ class CollectionStore:
     def publish(self, descriptors: DataFrame | None = None,
                 records: DataFrame | None = None) -> int:
         """Write a new version from the given tables (unchanged parts are
-        carried over by reference) and make it current."""
+        carried over unchanged) and make it current."""
         current = self._pointer() if self._pointers() else {}
         version = self.version() + 1
         tag = f"v{version:08d}"

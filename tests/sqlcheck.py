@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark job with its reference SQL on DuckDB."""
+"""Helpers to compare a Spark job with its SQL restatement run on DuckDB."""
 
 import math
 

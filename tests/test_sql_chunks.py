@@ -1,10 +1,10 @@
-"""Chunk-table and staging jobs against their reference SQL."""
+"""Chunk-table and staging jobs against their SQL restatements."""
 
 import pytest
 
 from tabledata import tables_dir
 from quire.plans import chunks
-from reference import assert_same
+from sqlcheck import assert_same
 
 CASES = [
     (chunks.read_chunk_table, chunks.READ_CHUNK_TABLE_SQL),
@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, data, job, sql):
+def test_matches_sql(spark, data, job, sql):
     d = tables_dir(data)
     assert_same(job(spark, d), d, sql)
