@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_FILES = 200_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame read in fewer partitions than there are task
+    slots (one row group holding a whole table), so per-row text and decode
+    work uses every slot.  Inputs that already fill the slots are left where
+    they were read, so this never adds a shuffle at scale."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
