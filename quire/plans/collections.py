@@ -257,3 +257,14 @@ SELECT batch_id, inserted, replaced, unchanged, rejected,
          AS count_after
 FROM per
 """
+
+STALE_TAIL_RECORDS_SQL = _WIDTHS + f""",
+     applied AS (SELECT * FROM checked WHERE actual = expected),
+     snap AS ({COLLECTION_UPSERT_SQL}),
+     reach AS (SELECT collection, metadata.doc_id AS doc_id, max(metadata.chunk_id) AS m
+               FROM applied GROUP BY collection, metadata.doc_id)
+SELECT s.collection, s.id, s.metadata.doc_id AS doc_id, s.metadata.chunk_id AS chunk_id
+FROM snap s JOIN reach r ON r.collection = s.collection AND r.doc_id = s.metadata.doc_id
+WHERE s.metadata.chunk_id > r.m
+  AND NOT EXISTS (SELECT 1 FROM applied a WHERE a.collection = s.collection AND a.id = s.id)
+"""

@@ -15,6 +15,7 @@ CASES = [
     (collections.collection_upsert, collections.COLLECTION_UPSERT_SQL),
     (collections.collection_get_or_create, collections.COLLECTION_GET_OR_CREATE_SQL),
     (collections.upsert_batch_summary, collections.UPSERT_BATCH_SUMMARY_SQL),
+    (collections.stale_tail_records, collections.STALE_TAIL_RECORDS_SQL),
     (search.prepare_queries_default, search.PREPARE_QUERIES_DEFAULT_SQL),
     (search.prepare_queries_reject, search.PREPARE_QUERIES_REJECT_SQL),
     (search.request_vector_check, search.REQUEST_VECTOR_CHECK_SQL),
