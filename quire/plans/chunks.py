@@ -228,3 +228,24 @@ SELECT id, arg_max(text_chunk, row_no) AS text_chunk, arg_max(metadata, row_no)
        count(*) AS n_rows
 FROM ({BUILD_RECORDS_SQL}) GROUP BY id
 """
+
+WRITE_CHUNK_TABLE_SQL = "SELECT source_path, text_chunk FROM chunk_rows"
+
+VALIDATE_STAGING_SQL = f"""
+WITH c AS (SELECT count_if(source_path IS NULL) AS null_path FROM chunk_rows),
+     s AS (SELECT count_if(doc_id IS NULL) AS null_doc,
+                  count_if({sql_text.chunk_number_sql('chunk_id')} IS NULL) AS bad_chunk
+           FROM staged_chunks),
+     v AS (SELECT 'chunk_rows' AS table_name, r.rule, r.n AS violations
+           FROM c, (VALUES ('missing_text_column', 0), ('missing_id_source', 0),
+                           ('null_doc_id', 0), ('bad_chunk_id', 0)) r(rule, n)
+           UNION ALL SELECT 'chunk_rows', 'null_source_path', null_path FROM c
+           UNION ALL SELECT 'staged_chunks', r.rule, r.n
+           FROM (VALUES ('missing_text_column', 0), ('missing_id_source', 0),
+                        ('null_source_path', 0)) r(rule, n)
+           UNION ALL SELECT 'staged_chunks', 'null_doc_id', null_doc FROM s
+           UNION ALL SELECT 'staged_chunks', 'bad_chunk_id', bad_chunk FROM s)
+SELECT table_name, rule, CAST(violations AS BIGINT) AS violations,
+       bool_and(violations = 0) OVER (PARTITION BY table_name) AS passes
+FROM v
+"""

@@ -291,3 +291,79 @@ SELECT r.collection_name AS collection, h.id, count(*) AS n_hits, min(h.rank) AS
        avg(h.distance) AS mean_distance
 FROM h JOIN r USING (request_id) GROUP BY r.collection_name, h.id
 """
+
+_SNIPPET = f"""
+CASE WHEN length(array_to_string({sql_text.words_sql('text_chunk')}, ' ')) <= {config.SNIPPET_LIMIT}
+     THEN array_to_string({sql_text.words_sql('text_chunk')}, ' ')
+     ELSE rtrim(substr(array_to_string({sql_text.words_sql('text_chunk')}, ' '), 1,
+                       {config.SNIPPET_LIMIT - 3}), ' ') || '...' END
+"""
+
+
+def _hit_block_sql(indent: str) -> str:
+    nl = "chr(10)"
+    return f"""
+CAST(rank AS VARCHAR) || '. ' || id || ' | distance=' || printf('%.4f', distance)
+  || {nl} || '{indent}doc_id=' || coalesce(metadata.doc_id, 'n/a')
+  || ' | chunk_id=' || coalesce(CAST(metadata.chunk_id AS VARCHAR), 'n/a')
+  || CASE WHEN coalesce(metadata.source_path, '') <> ''
+          THEN {nl} || '{indent}source_path=' || metadata.source_path ELSE '' END
+  || CASE WHEN snip <> '' THEN {nl} || '{indent}snippet=' || snip ELSE '' END
+"""
+
+
+SEARCH_REPORT_SQL = f"""
+WITH h AS ({SEARCH_REQUESTS_TOP_K_SQL})
+SELECT r.request_id, r.query, r.collection_name, r.k AS top_k,
+       coalesce(list({{'rank': h.rank, 'id': h.id, 'distance': h.distance,
+                      'text_chunk': h.text_chunk, 'metadata': h.metadata}} ORDER BY h.rank)
+                FILTER (WHERE h.rank IS NOT NULL), []) AS results
+FROM ({_REQUESTS}) r LEFT JOIN h USING (request_id)
+GROUP BY r.request_id, r.query, r.collection_name, r.k
+"""
+
+SEARCH_CLI_REPORT_SQL = f"""
+WITH h AS ({SEARCH_REQUESTS_TOP_K_SQL}),
+     b AS (SELECT request_id, rank, {_hit_block_sql('   ')} AS block
+           FROM (SELECT *, {_SNIPPET} AS snip FROM h)),
+     r AS (SELECT request_id, collection_name, k,
+                  CASE WHEN coalesce({sql_text.strip_sql('query')}, '') = ''
+                       THEN '{config.DEFAULT_QUESTION}' ELSE {sql_text.strip_sql('query')} END AS shown
+           FROM ({_REQUESTS}) WHERE front_end = 'cli')
+SELECT r.request_id,
+       regexp_replace('Query: ' || r.shown || chr(10) || 'Collection: ' || r.collection_name
+         || chr(10) || 'Top-' || CAST(r.k AS VARCHAR) || ' results: ' || CAST(count(b.rank) AS VARCHAR)
+         || CASE WHEN count(b.rank) = 0 THEN chr(10) || 'No matches found.'
+                 ELSE chr(10) || chr(10) || string_agg(b.block, chr(10) || chr(10) ORDER BY b.rank) END,
+         '{sql_text.W}+$', '') AS report
+FROM r LEFT JOIN b USING (request_id)
+GROUP BY r.request_id, r.shown, r.collection_name, r.k
+"""
+
+SEARCH_TOOL_CONTENT_SQL = f"""
+WITH r AS (SELECT request_id, query_embedding, {sql_text.strip_sql('query')} AS q
+           FROM ({_REQUESTS}) WHERE front_end = 'tool'),
+     c AS (SELECT dimension FROM collections WHERE name = '{config.DEFAULT_COLLECTION}'),
+     q AS (SELECT r.* FROM r, c WHERE coalesce(r.q, '') <> ''
+             AND len(r.query_embedding) = c.dimension),
+     s AS (SELECT q.request_id, v.id, v.text_chunk, v.metadata,
+                  {sql_text.cosine_distance_sql('q.query_embedding', 'v.embedding')} AS distance
+           FROM q JOIN collection_records v
+             ON v.collection = '{config.DEFAULT_COLLECTION}'
+            AND len(v.embedding) = len(q.query_embedding)),
+     h AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+                                                       ORDER BY distance, id) AS rank FROM s)
+           WHERE rank <= {config.DEFAULT_TOP_K}),
+     b AS (SELECT request_id, rank, {_hit_block_sql('')} AS block
+           FROM (SELECT *, {_SNIPPET} AS snip FROM h))
+SELECT r.request_id, coalesce(r.q, '') = '' AS is_error,
+       CASE WHEN coalesce(r.q, '') = '' THEN ['{config.MISSING_QUERY_ERROR}']
+            WHEN count(b.rank) = 0
+            THEN ['Query: ' || r.q || chr(10) || 'Collection: {config.DEFAULT_COLLECTION}'
+                  || chr(10) || 'Top-{config.DEFAULT_TOP_K} results: 0', 'No matches found.']
+            ELSE list_concat(['Query: ' || r.q || chr(10) || 'Collection: {config.DEFAULT_COLLECTION}'
+                  || chr(10) || 'Top-{config.DEFAULT_TOP_K} results: ' || CAST(count(b.rank) AS VARCHAR)],
+                  list(b.block ORDER BY b.rank)) END AS blocks
+FROM r LEFT JOIN b USING (request_id)
+GROUP BY r.request_id, r.q
+"""

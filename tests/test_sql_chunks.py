@@ -17,6 +17,8 @@ CASES = [
     (chunks.coerce_staging, chunks.COERCE_STAGING_SQL),
     (chunks.build_records, chunks.BUILD_RECORDS_SQL),
     (chunks.dedupe_staged_ids, chunks.DEDUPE_STAGED_IDS_SQL),
+    (chunks.write_chunk_table, chunks.WRITE_CHUNK_TABLE_SQL),
+    (chunks.validate_staging, chunks.VALIDATE_STAGING_SQL),
 ]
 
 

@@ -21,6 +21,9 @@ CASES = [
     (search.request_vector_check, search.REQUEST_VECTOR_CHECK_SQL),
     (search.search_requests_top_k, search.SEARCH_REQUESTS_TOP_K_SQL),
     (search.cosine_top_k, search.COSINE_TOP_K_SQL),
+    (search.search_report, search.SEARCH_REPORT_SQL),
+    (search.search_cli_report, search.SEARCH_CLI_REPORT_SQL),
+    (search.search_tool_content, search.SEARCH_TOOL_CONTENT_SQL),
 ]
 
 
