@@ -249,3 +249,20 @@ SELECT table_name, rule, CAST(violations AS BIGINT) AS violations,
        bool_and(violations = 0) OVER (PARTITION BY table_name) AS passes
 FROM v
 """
+
+EMBED_TEXT_HASHING_SQL = f"""
+WITH r AS ({_ROWS}),
+     w AS (SELECT row_no, unnest({sql_text.words_sql('text_chunk')}) AS word FROM r),
+     h AS (SELECT row_no, CAST(('0x' || substr(md5(word), 1, 8)) AS UBIGINT) AS h FROM w),
+     b AS (SELECT row_no, CAST(h % {config.HASHED_DIMENSION} AS INTEGER) AS bucket,
+                  sum(CASE WHEN h >= 2147483648 THEN -1.0 ELSE 1.0 END)::DOUBLE AS s
+           FROM h GROUP BY row_no, bucket),
+     v AS (SELECT row_no, map_from_entries(list({{'k': bucket, 'v': s}})) AS m,
+                  sqrt(sum(s * s)) AS norm
+           FROM b GROUP BY row_no)
+SELECT r.row_no,
+       CAST(list_transform(range(0, {config.HASHED_DIMENSION}),
+            lambda i: CASE WHEN coalesce(v.norm, 0) = 0 THEN 0.0
+                           ELSE coalesce(v.m[i], 0.0) / v.norm END) AS FLOAT[]) AS embedding
+FROM r LEFT JOIN v USING (row_no)
+"""

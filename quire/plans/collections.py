@@ -268,3 +268,15 @@ FROM snap s JOIN reach r ON r.collection = s.collection AND r.doc_id = s.metadat
 WHERE s.metadata.chunk_id > r.m
   AND NOT EXISTS (SELECT 1 FROM applied a WHERE a.collection = s.collection AND a.id = s.id)
 """
+
+L2_NORMALIZE_SQL = """
+WITH n AS (SELECT collection, id, embedding,
+                  sqrt(list_sum(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * x))) AS norm
+           FROM collection_records)
+SELECT collection, id,
+       CASE WHEN norm = 0 THEN embedding
+            ELSE CAST(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x / norm) AS FLOAT[])
+       END AS embedding,
+       norm
+FROM n
+"""

@@ -19,6 +19,7 @@ CASES = [
     (chunks.dedupe_staged_ids, chunks.DEDUPE_STAGED_IDS_SQL),
     (chunks.write_chunk_table, chunks.WRITE_CHUNK_TABLE_SQL),
     (chunks.validate_staging, chunks.VALIDATE_STAGING_SQL),
+    (chunks.embed_text_hashing, chunks.EMBED_TEXT_HASHING_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ CASES = [
     (collections.list_collections, collections.LIST_COLLECTIONS_SQL),
     (collections.collection_vector_check, collections.COLLECTION_VECTOR_CHECK_SQL),
     (collections.snippet, collections.SNIPPET_SQL),
+    (collections.l2_normalize, collections.L2_NORMALIZE_SQL),
     (collections.upsert_rejects, collections.UPSERT_REJECTS_SQL),
     (collections.collection_upsert, collections.COLLECTION_UPSERT_SQL),
     (collections.collection_get_or_create, collections.COLLECTION_GET_OR_CREATE_SQL),
