@@ -38,9 +38,11 @@ def chunk_table(spark: SparkSession, out_folder: str) -> DataFrame:
 
 
 def start_ingest(stream: DataFrame, root: str, out_folder: str, checkpoint: str,
-                 decoder=None) -> StreamingQuery:
-    """Start the ingest stream; returns the running query."""
+                 decoder=None, trigger: dict | None = None) -> StreamingQuery:
+    """Start the ingest stream over files listed under ``root``; returns the
+    running query."""
     out = out_folder.rstrip("/")
+    root = fs.qualify(stream.sparkSession, root)
 
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -64,6 +66,6 @@ def start_ingest(stream: DataFrame, root: str, out_folder: str, checkpoint: str,
     return (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

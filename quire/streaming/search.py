@@ -30,7 +30,7 @@ def results_table(spark: SparkSession, out_folder: str) -> DataFrame:
 
 
 def start_search(stream: DataFrame, store: CollectionStore, out_folder: str,
-                 checkpoint: str) -> StreamingQuery:
+                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     out = out_folder.rstrip("/")
     deduped = stream.dropDuplicates(["request_id"])
 
@@ -43,6 +43,6 @@ def start_search(stream: DataFrame, store: CollectionStore, out_folder: str,
     return (
         deduped.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

@@ -42,7 +42,8 @@ def _read_or_none(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def start_upsert(stream: DataFrame, store: CollectionStore, seed_descriptors: DataFrame,
-                 state_root: str, checkpoint: str) -> StreamingQuery:
+                 state_root: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
     root = state_root.rstrip("/")
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -99,6 +100,6 @@ def start_upsert(stream: DataFrame, store: CollectionStore, seed_descriptors: Da
     return (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
