@@ -98,9 +98,10 @@ class CollectionStore:
             raise FileExistsError(f"a collection store already exists at {root}")
         if descriptors is None:
             descriptors = spark.createDataFrame([], DESCRIPTOR_SCHEMA)
+        rows = None
         if records is None:
-            records = spark.createDataFrame([], RECORD_SCHEMA)
-        store.publish(descriptors=descriptors, records=records)
+            records, rows = spark.createDataFrame([], RECORD_SCHEMA), 0
+        store.publish(descriptors=descriptors, records=records, rows=rows)
         return store
 
     @classmethod
@@ -161,7 +162,7 @@ class CollectionStore:
 
     # ---- writing --------------------------------------------------------
     def publish(self, descriptors: DataFrame | None = None,
-                records: DataFrame | None = None) -> int:
+                records: DataFrame | None = None, rows: int | None = None) -> int:
         """Write a new version from the given tables (unchanged parts are
         carried over unchanged) and make it current."""
         current = self._pointer() if self._pointers() else {}
@@ -179,7 +180,7 @@ class CollectionStore:
             (records.select(*RECORD_COLUMNS).write.mode("errorifexists")
              .partitionBy("collection").parquet(path))
             entry["records"] = path
-            entry["base_rows"] = self._read_records(path).count()
+            entry["base_rows"] = self._read_records(path).count() if rows is None else rows
             entry["deltas"] = []
         else:
             entry["records"] = current["records"]
