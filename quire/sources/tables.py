@@ -53,6 +53,10 @@ def with_file_order(df: DataFrame, row_no: str = "row_no") -> DataFrame:
     before any filter, and keep ``_file`` / ``_row`` for later ordering."""
     base = df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_row"))
+    n_files = len(df.inputFiles())
+    if n_files <= 1:
+        # One file: its row index is the file order.
+        return base.withColumn(row_no, (F.col("_row") + 1).cast("bigint"))
     counts = base.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_file",
@@ -61,7 +65,7 @@ def with_file_order(df: DataFrame, row_no: str = "row_no") -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+    if n_files <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     return (
         base.join(offsets, "_file")
