@@ -5,11 +5,12 @@ modification_time, length, content), normally
 ``spark.readStream.format("binaryFile")`` over the input folder, which hands
 files to micro-batches in modification-time order.  Each micro-batch:
 
-1. keeps the files an ingest run reads (``scan_listing`` rules);
-2. drops files already ingested with the same bytes in *earlier* batches
-   (path and SHA-256 of the content), so a re-delivered file adds nothing;
-3. appends its chunks and its file keys under ``epoch=<batch id>``,
-   replacing that epoch's output if the batch is replayed after a failure.
+1. holds no file delivered before with the same bytes: the stream
+   de-duplicates on (path, SHA-256 of the content) in its state store, so a
+   re-delivered file adds nothing;
+2. keeps the files an ingest run reads (``scan_listing`` rules);
+3. appends its chunks under ``epoch=<batch id>``, replacing that epoch's
+   output if the batch is replayed after a failure.
 
 Progress lives in the query's checkpoint, so a restart neither skips nor
 repeats files.
@@ -43,28 +44,18 @@ def start_ingest(stream: DataFrame, root: str, out_folder: str, checkpoint: str,
     running query."""
     out = out_folder.rstrip("/")
     root = fs.qualify(stream.sparkSession, root)
+    # A re-delivered file (same path, same bytes) is dropped by the stream's
+    # own de-duplication, whose keys live in the checkpointed state store.
+    fresh = stream.withColumn("fingerprint", F.sha2(F.col("content"), 256)).dropDuplicates(
+        ["path", "fingerprint"])
 
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        scanned = files.scan_listing(batch, root).withColumn(
-            "fingerprint", F.sha2(F.col("content"), 256))
-        seen_path = f"{out}/files"
-        fresh = scanned.dropDuplicates(["path", "fingerprint"])
-        if fs.exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("epoch") < epoch).select(
-                "path", "fingerprint")
-            fresh = fresh.join(seen, ["path", "fingerprint"], "left_anti")
-        fresh = fresh.persist()
-        try:
-            table = ingest.chunk_table(ingest.chunk_files(fresh.drop("fingerprint"),
-                                                          decoder=decoder))
-            _write_epoch(table, f"{out}/chunks", epoch)
-            _write_epoch(fresh.select("path", "fingerprint"), seen_path, epoch)
-        finally:
-            fresh.unpersist()
+        scanned = files.scan_listing(batch.drop("fingerprint"), root)
+        table = ingest.chunk_table(ingest.chunk_files(scanned, decoder=decoder))
+        _write_epoch(table, f"{out}/chunks", epoch)
 
     return (
-        stream.writeStream.foreachBatch(process)
+        fresh.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
