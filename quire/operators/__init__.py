@@ -1,0 +1,2 @@
+"""DataFrame operators: staging, embedding, PDF extraction, upserts, search
+and report shaping."""

@@ -1,0 +1,2 @@
+"""Inputs and stores: file listings, tables in file order, versioned tables
+and the collection store."""
