@@ -95,6 +95,29 @@ def snippet(spark: SparkSession, tables_dir: str, limit: int = config.SNIPPET_LI
         "collection", "id", T.snippet("text_chunk", limit).alias("snippet"))
 
 
+def collection_doc_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored document: records, chunk-number range and how many numbers
+    in 1..max are missing, to find documents indexed only in part.
+
+    One row per (collection, metadata.doc_id); a grouped aggregate with
+    partial combining, so a document with very many chunks is still summed
+    map-side first.
+    """
+    return (
+        _records(spark, tables_dir)
+        .select("collection", F.col("metadata.doc_id").alias("doc_id"),
+                F.col("metadata.chunk_id").alias("chunk_id"))
+        .groupBy("collection", "doc_id")
+        .agg(F.count(F.lit(1)).alias("n_records"),
+             F.min("chunk_id").alias("min_chunk_id"),
+             F.max("chunk_id").alias("max_chunk_id"),
+             F.count_distinct("chunk_id").alias("_distinct"))
+        .select("collection", "doc_id", "n_records", "min_chunk_id", "max_chunk_id",
+                F.greatest(F.col("max_chunk_id") - F.col("_distinct"), F.lit(0))
+                .cast("bigint").alias("missing"))
+    )
+
+
 def requested_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collection names the search requests ask for (null means the default)."""
     return tables.read_table(spark, tables_dir, REQUESTS_TABLE).select(
@@ -280,3 +303,11 @@ SELECT collection, id,
        norm
 FROM n
 """
+
+COLLECTION_DOC_GAPS_SQL = """
+SELECT collection, metadata.doc_id AS doc_id, count(*) AS n_records,
+       min(metadata.chunk_id) AS min_chunk_id, max(metadata.chunk_id) AS max_chunk_id,
+       CAST(greatest(max(metadata.chunk_id) - count(DISTINCT metadata.chunk_id), 0) AS BIGINT)
+         AS missing
+FROM collection_records GROUP BY collection, metadata.doc_id
+"""
