@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import decontaminate, jaccard, lines, mixing, quality
-from quire.llm.tables import read, staged
+from quire.llm.tables import read, staged, staged_small
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Documents without doc_id stay; rows equal in doc_id and text count once.
     """
     linked = jaccard.link_documents(docs)
-    copies = staged(linked.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    copies = staged_small(linked.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
     kept = docs.join(copies, "doc_id", "left_anti")
     repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     return kept.dropDuplicates(["doc_id", "text"]) if repeated.take(1) else kept

@@ -34,13 +34,6 @@ ITEM_WORDS_AT_ONCE = 20_000_000
 LEAK = "struct<item_id: long, first_word: long, n_words: long, similarity: double>"
 
 
-def fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the ``size`` shingles from each start: per bit, what most of them have."""
-    bits = np.unpackbits(shingles.view(np.uint8)).reshape(-1, 64)
-    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    return np.packbits(2 * (sums[starts + size] - sums[starts]) > size, axis=1).view(np.uint64).ravel()
-
-
 def near(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of all pairs from ``a`` and ``b`` that differ in at most ``RADIUS`` bits."""
     agree = np.zeros((len(a), len(b)), bool)
@@ -52,6 +45,13 @@ def near(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return i[close], j[close]
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two lists of shingles, weighted by how often each occurs."""
     x, y = Counter(a.tolist()), Counter(b.tolist())
@@ -76,7 +76,7 @@ def index(ids: list[int | None], texts: list[str | None]) -> tuple[dict[int, Ite
             by_size.setdefault(int(n), []).append(i)
     own = np.split(values, np.searchsorted(owners, np.arange(1, max(1, len(texts)))))
     return {n: Items([ids[i] for i in which], [own[i] for i in which], np.concatenate(
-        [fingerprints(own[i], np.array([0]), len(own[i])) for i in which])) for n, which in by_size.items()}, np.unique(values)
+        [words.simhash(own[i], np.array([0]), np.array([len(own[i])])) for i in which])) for n, which in by_size.items()}, np.unique(values)
 
 
 def leaks(hashes: np.ndarray, by_size: dict[int, Items], known: np.ndarray) -> list[dict]:
@@ -84,7 +84,7 @@ def leaks(hashes: np.ndarray, by_size: dict[int, Items], known: np.ndarray) -> l
     best: dict[int | None, dict] = {}
     for shingle in sorted({min(n, SHINGLE) for n in by_size}):
         values = words.windows(hashes, shingle)
-        shared = np.concatenate([[0], np.cumsum(np.isin(values, known))])
+        shared = np.concatenate([[0], np.cumsum(_among(values, known))])
         if not shared[-1]:
             continue
         for n, items in by_size.items():
@@ -95,8 +95,8 @@ def leaks(hashes: np.ndarray, by_size: dict[int, Items], known: np.ndarray) -> l
             starts = np.flatnonzero(shared[size:] - shared[:-size] >= SIMILARITY * size)
             if not len(starts):
                 continue
-            at = starts[0]
-            for i, j in zip(*near(fingerprints(values[at : starts[-1] + size], starts - at, size), items.prints)):
+            at, end = starts[0], starts[-1] + size
+            for i, j in zip(*near(words.simhash(values[at:end], starts - at, starts - at + size), items.prints)):
                 start = int(starts[i])
                 score = similarity(values[start : start + size], items.shingles[j])
                 old = best.get(items.ids[j])
@@ -151,7 +151,7 @@ class _Probe:
         for size in sizes:
             values = words.windows(hashes, size)
             at = np.flatnonzero(self.seen[values >> np.uint64(64 - self.bits)])
-            at = at[np.isin(values[at], self.known)]
+            at = at[_among(values[at], self.known)]
             found.update((np.searchsorted(bounds, at, "right") - 1).tolist())
         return sorted(found)
 

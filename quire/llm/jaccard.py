@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quire.llm import words
 from quire.llm.graph import components
-from quire.llm.tables import read, staged
+from quire.llm.tables import read, staged, staged_small
 
 #: Slices of its shingles that a set is looked up by.  Of pairs exactly at the
 #: threshold about one in 30,000 agrees on none; more similar pairs fare better.
@@ -188,7 +188,7 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Data
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     chosen = (sets.join(groups, sets.set_id == groups.node).groupBy("set_id", "component")
               .agg(F.min("doc_id").alias("doc_id")).join(blocks, "component"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(staged(chosen, "similar-sets"), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(staged_small(chosen, "similar-sets"), "doc_id")
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in words.pieces(batches):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.workspace import new_run_folder
 
@@ -21,3 +22,17 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = f"{new_run_folder(spark, label)}/data"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Most rows of a few numbers each that are sent to every executor, about 100 MB.
+SENT_ROWS = 2_000_000
+
+
+def staged_small(df: DataFrame, label: str, rows: int = SENT_ROWS) -> DataFrame:
+    """``df`` staged, and joined by sending it to every executor while it has few rows.
+
+    That spares the other side of the join a shuffle.  A larger ``df`` is
+    joined as Spark sees fit.
+    """
+    df = staged(df, label)
+    return F.broadcast(df) if df.count() <= rows else df

@@ -26,7 +26,7 @@ from pyarrow import fs as stores
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.tables import read, staged
+from quire.llm.tables import read, staged, staged_small
 from quire.workspace import new_run_folder
 
 #: Payloads of fewer bytes are always stored, equal or not.
@@ -208,7 +208,7 @@ def with_revisits(pages: DataFrame, least: int = MIN_REVISIT_BYTES) -> DataFrame
     pages = pages.withColumn("_digest", digest)
     copies = (pages.where("_digest IS NOT NULL").groupBy("_digest")
               .agg(F.max("page_id").alias("_keeps"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
-    joined = pages.join(staged(copies, "copies"), "_digest", "left")
+    joined = pages.join(staged_small(copies, "copies"), "_digest", "left")
     return (joined.withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("_keeps")), F.col("_keeps")))
             .drop("_digest", "_keeps"))
 

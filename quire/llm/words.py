@@ -143,3 +143,12 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray
         order = np.argsort(owners, kind="stable")
         values, owners = values[order], owners[order]
     return values, owners
+
+
+def simhash(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Fingerprint of each range of hashes: per bit, what most of them have."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    bits = np.unpackbits(np.append(hashes, np.uint64(0)).view(np.uint8)).reshape(-1, 64)
+    sums = np.add.reduceat(bits, np.stack([first, last], axis=1).ravel(), axis=0, dtype=np.int32)[::2]
+    return np.packbits(2 * sums > (last - first)[:, None], axis=1).view(np.uint64).ravel()
