@@ -80,7 +80,7 @@ def index(ids: list[int | None], texts: list[str | None]) -> tuple[dict[int, Ite
 
 
 def leaks(hashes: np.ndarray, by_size: dict[int, Items], known: np.ndarray) -> list[dict]:
-    """Items found in one text, given its words' hashes: the most similar window of each."""
+    """Items found in one text, given its words' hashes: the most similar window of each, the first of equals."""
     best: dict[int | None, dict] = {}
     for shingle in sorted({min(n, SHINGLE) for n in by_size}):
         values = words.windows(hashes, shingle)
