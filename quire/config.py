@@ -8,6 +8,9 @@ limits), so they are kept together and spelled out as plain literals.
 CHUNK_SIZE = 500
 CHUNK_OVERLAP = 50
 
+# Folder whose PDF files an ingest reads, as file listings name it.
+PAPERS_ROOT = "file:/data/papers/"
+
 # Collection the search front ends use when a request names none.
 DEFAULT_COLLECTION = "academic_papers_collection"
 

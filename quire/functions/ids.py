@@ -16,8 +16,9 @@ PARAM_SCHEMES = [
 
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 _URL_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*:(?://[^/?#]*)?([^?#]*)"
-_LAST_SEGMENT = r"([^/]*)/*$"
-_DROP_SUFFIX = r"^(.+)\.[^.]+$"
+_LAST_SEGMENT = r"([^/]*)/*\z"
+_DROP_SUFFIX = r"(?s)^(.+)\.[^.]+$"
+_PLAIN_NUMBER = r"^([+-]?[0-9]+)(?:\.[0-9]*)?$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -42,7 +43,7 @@ def derive_doc_id(source_path: Column | str) -> Column:
     path = F.when(has_scheme, url_path).otherwise(s)
     segment = F.regexp_extract(path, _LAST_SEGMENT, 1)
     with_params_dropped = F.when(
-        has_scheme & scheme.isin(PARAM_SCHEMES), F.regexp_replace(segment, ";.*$", "")
+        has_scheme & scheme.isin(PARAM_SCHEMES), F.regexp_replace(segment, "(?s);.*$", "")
     ).otherwise(segment)
     stem = F.regexp_replace(with_params_dropped, _DROP_SUFFIX, "$1")
     digest = F.substring(F.sha1(F.encode(s, "UTF-8")), 1, 8)
@@ -55,10 +56,12 @@ def parse_chunk_number(c: Column | str) -> Column:
     """Supplied chunk number as BIGINT, truncated toward zero.
 
     The text is stripped of Unicode whitespace and must be a decimal number
-    ('7', '7.0', '7.7', '1e2'); anything else, or null, gives null.
+    ('7', '7.0', '7.7', '1e2'); anything else, or null, gives null, and so
+    does a number beyond BIGINT.  Digits without an exponent are read exactly.
     """
     s = strip_unicode(_col(c).cast("string"))
-    return F.when(s.rlike(_NUMBER), s.cast("double").cast("bigint"))
+    return F.when(s.rlike(_PLAIN_NUMBER), F.regexp_extract(s, _PLAIN_NUMBER, 1).try_cast("bigint")).when(
+        s.rlike(_NUMBER), s.try_cast("double").try_cast("bigint"))
 
 
 def record_id(doc_id: Column | str, chunk_id: Column | str) -> Column:

@@ -25,11 +25,11 @@ RULES = ["missing_text_column", "missing_id_source", "null_source_path",
          "null_doc_id", "bad_chunk_id"]
 
 RULE_MESSAGES = {
-    "missing_text_column": "Expected a text_chunk column in the staged data.",
-    "missing_id_source": "Expected source_path or doc_id in the staged data.",
-    "null_source_path": "source_path contains missing values, so doc_id cannot be derived.",
-    "null_doc_id": "doc_id contains missing values.",
-    "bad_chunk_id": "chunk_id contains missing or non-numeric values.",
+    "missing_text_column": "the table has no column text_chunk",
+    "missing_id_source": "documents cannot be told apart without doc_id or source_path",
+    "null_source_path": "a row without source_path belongs to no document",
+    "null_doc_id": "a supplied doc_id is null",
+    "bad_chunk_id": "a supplied chunk_id is no number",
 }
 
 
@@ -103,6 +103,29 @@ def coerce_ids(df: DataFrame) -> DataFrame:
     return out
 
 
+def stage_ids(df: DataFrame) -> DataFrame:
+    """Ids of a table read with ``with_file_order``, column by column.
+
+    A supplied ``doc_id`` or ``chunk_id`` is kept in its canonical type; a
+    missing ``doc_id`` is derived from ``source_path``, and a missing
+    ``chunk_id`` numbers the document's rows from 1 in file order.
+    """
+    out = df.withColumn("doc_id", F.col("doc_id").cast("string") if "doc_id" in df.columns
+                        else derive_doc_id("source_path"))
+    if "chunk_id" in df.columns:
+        return out.withColumn("chunk_id", parse_chunk_number("chunk_id"))
+    return number_within(out, "doc_id", "chunk_id")
+
+
+def id_error(df: DataFrame) -> Column:
+    """The first rule that the supplied ids of a row of ``df`` break, or null."""
+    source = "doc_id" if "doc_id" in df.columns else "source_path"
+    error = F.when(F.col(source).isNull(), F.lit(f"null_{source}"))
+    if "chunk_id" in df.columns:
+        error = error.when(parse_chunk_number("chunk_id").isNull(), F.lit("bad_chunk_id"))
+    return error
+
+
 def metadata(doc_id: Column | str = "doc_id", chunk_id: Column | str = "chunk_id",
              source_path: Column | str | None = "source_path") -> Column:
     path = F.lit(None).cast("string") if source_path is None else F.col(source_path) \

@@ -14,7 +14,7 @@ from quire import config
 from quire.functions import text as T
 from quire.functions.ids import derive_doc_id as doc_id_of
 from quire.operators import staging
-from quire.operators.embed import HashingEncoder, embed
+from quire.operators.embed import HashingEncoder, OnnxSentenceEncoder, embed
 from quire.plans import sql_text
 from quire.sources import tables, versioned
 from quire.workspace import new_run_folder
@@ -118,12 +118,43 @@ def embed_text_hashing(spark: SparkSession, tables_dir: str,
     return embed(rows, "text_chunk", HashingEncoder(dim)).select("row_no", "embedding")
 
 
+def table_encoder(spark: SparkSession, tables_dir: str, collection: str) -> OnnxSentenceEncoder:
+    """The encoder that the descriptor of ``collection`` names, from the
+    ``encoders`` table (one small model)."""
+    described = tables.read_table(spark, tables_dir, "collections").where(F.col("name") == collection)
+    row = tables.read_table(spark, tables_dir, "encoders").join(described.select("encoder"), "encoder").first()
+    if row is None:
+        raise ValueError(f"collection {collection} names no known encoder")
+    return OnnxSentenceEncoder(bytes(row["model"]), row["tokenizer"], row["encoder"], row["dimension"],
+                               max_tokens=row["max_tokens"])
+
+
+def embed_text_model(spark: SparkSession, tables_dir: str,
+                     collection: str = config.DEFAULT_COLLECTION) -> DataFrame:
+    """Unit vector of every chunk text by the collection's sentence encoder."""
+    rows = _chunk_rows(spark, tables_dir).select("row_no", "text_chunk")
+    return embed(rows, "text_chunk", table_encoder(spark, tables_dir, collection)).select("row_no", "embedding")
+
+
 # ---- staged tables ---------------------------------------------------------
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_in_file_order(spark, tables.table_path(tables_dir, STAGED_TABLE))
 
 
+def stage_by_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the staged table as they come out when it has both id columns,
+    one of them, or neither, with the first broken rule of each row."""
+    staged = _staged(spark, tables_dir)
+    found = None
+    for shape, missing in [("both", []), ("doc_id", ["chunk_id"]), ("chunk_id", ["doc_id"]), ("neither", ["doc_id", "chunk_id"])]:
+        own = staged.drop(*missing)
+        own = staging.stage_ids(own.withColumn("error", staging.id_error(own))).select(
+            F.lit(shape).alias("shape"), "row_no", "doc_id", "chunk_id", "error")
+        found = own if found is None else found.unionByName(own)
+    return found
+
+
 def coerce_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplied ids in canonical types, with an ``ok`` flag per row."""
     return staging.coerce_ids(_staged(spark, tables_dir)).select(

@@ -3,6 +3,7 @@ rule, and upsert idempotence, each checked over many generated inputs in
 one Spark job."""
 
 import datetime as dt
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -16,15 +17,11 @@ word = st.text(alphabet="ab​", min_size=1, max_size=3)
 gap = st.text(alphabet=SPACES, min_size=1, max_size=2)
 
 
-def python_windows(s, size, overlap):
-    words = (s or "").split()
-    out, start = [], 0
-    while words and start < len(words):
-        out.append(" ".join(words[start:start + size]))
-        if start + size >= len(words):
-            break
-        start += size - overlap
-    return out
+def expected_windows(s, size, overlap):
+    """Window k starts at word k * step; as many windows as it takes to reach the last word."""
+    words, step = (s or "").split(), size - overlap
+    count = 1 + max(0, math.ceil((len(words) - size) / step)) if words else 0
+    return [" ".join(words[k * step:k * step + size]) for k in range(count)]
 
 
 @st.composite
@@ -44,7 +41,7 @@ def test_windows_match_the_rule(spark, values, size, overlap):
     got = {r["i"]: r["c"] for r in df.select(
         "i", text.sliding_window_chunks(text.words("s"), size, overlap).alias("c")).collect()}
     for i, v in enumerate(values):
-        assert got[i] == python_windows(v, size, overlap)
+        assert got[i] == expected_windows(v, size, overlap)
 
 
 KEYS = st.sampled_from(["a:1", "a:2", "b:1", "c:1"])
