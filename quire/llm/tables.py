@@ -24,8 +24,8 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: Most rows of a few numbers each that are sent to every executor, about 100 MB.
-SENT_ROWS = 2_000_000
+#: Most rows of a few numbers each that are sent to every executor, about 50 MB.
+SENT_ROWS = 1_000_000
 
 
 def staged_small(df: DataFrame, label: str, rows: int = SENT_ROWS) -> DataFrame:
