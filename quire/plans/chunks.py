@@ -21,6 +21,7 @@ from quire.workspace import new_run_folder
 
 CHUNK_TABLE = "chunk_rows"
 STAGED_TABLE = "staged_chunks"
+INGESTED_TABLE = "ingested_chunks"
 
 # Trial index runs keep this many staged rows unless told otherwise.
 DEFAULT_ROW_LIMIT = 100

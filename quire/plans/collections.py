@@ -67,7 +67,7 @@ def collection_vector_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = (
         _records(spark, tables_dir)
         .withColumn("_norm", V.l2_norm("embedding"))
-        .join(F.broadcast(dims), "collection", "left")
+        .join(tables.broadcast_small(dims), "collection", "left")
     )
     zero = V.is_zero("embedding")
     return recs.groupBy("collection").agg(
@@ -166,7 +166,6 @@ def upsert_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_tail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records beyond the newest chunk count upserted for their document."""
     store, _, result = _apply_log(spark, tables_dir, "stale-tail")
-    store.upsert(result.winners, descriptors=result.descriptors)
     return upsert.stale_tails(store.records(), result.applied)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quire import config
 from quire.functions import text as T
-from quire.operators import report, search
+from quire.operators import papers, report, search
 from quire.plans import sql_text
 from quire.plans.collections import REQUESTS_TABLE, open_store, requested_names
 from quire.sources import tables
@@ -43,9 +43,8 @@ def vector_reason(requests: DataFrame, descriptors: DataFrame) -> DataFrame:
     first rule that applies), or 'ok'."""
     known = descriptors.select(F.col("name").alias("collection_name"), "dimension",
                                F.lit(True).alias("_known"))
-    # One row per collection: broadcast by construction.
     return (
-        requests.join(F.broadcast(known), "collection_name", "left")
+        requests.join(tables.broadcast_small(known), "collection_name", "left")
         .withColumn(
             "reason",
             F.when(T.is_blank("query"), "blank_query")
@@ -60,18 +59,18 @@ def vector_reason(requests: DataFrame, descriptors: DataFrame) -> DataFrame:
     )
 
 
+def answerable(store: CollectionStore, requests: DataFrame) -> DataFrame:
+    """The vectors of all requests that can be answered: qkey, collection, qvec, k."""
+    return vector_reason(requests, store.descriptors()).where("reason = 'ok'").select(
+        F.col("request_id").alias("qkey"), F.col("collection_name").alias("collection"),
+        F.col("query_embedding").alias("qvec"), "k")
+
+
 def answer(spark: SparkSession, store: CollectionStore, requests: DataFrame,
            with_payload: bool = True) -> DataFrame:
     """Ranked hits for every answerable request: request_id, rank, id,
     distance[, text_chunk, metadata]."""
-    checked = vector_reason(requests, store.descriptors())
-    queries = checked.where(F.col("reason") == "ok").select(
-        F.col("request_id").alias("qkey"),
-        F.col("collection_name").alias("collection"),
-        F.col("query_embedding").alias("qvec"),
-        "k",
-    )
-    hits = search.cosine_top_k(spark, store.records(), queries, with_payload=with_payload)
+    hits = search.cosine_top_k(spark, store.records(), answerable(store, requests), with_payload=with_payload)
     return hits.withColumnRenamed("qkey", "request_id")
 
 
@@ -89,6 +88,14 @@ def search_requests_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer(spark, store, distinct_requests(spark, tables_dir))
 
 
+def search_papers_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged request answered with its k nearest papers, so one long
+    paper fills one place only; ``best_id`` is the record that is nearest."""
+    store = _store_with_requested(spark, tables_dir, "search-papers")
+    queries = answerable(store, distinct_requests(spark, tables_dir))
+    return papers.nearest_papers(spark, store.records(), queries).withColumnRenamed("qkey", "request_id")
+
+
 def cosine_top_k(spark: SparkSession, tables_dir: str,
                  collection: str = config.DEFAULT_COLLECTION,
                  k: int = config.DEFAULT_TOP_K) -> DataFrame:

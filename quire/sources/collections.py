@@ -83,8 +83,8 @@ class CollectionStore:
         names = self._pointers()
         return int(names[-1][2:-5]) if names else 0
 
-    def _pointer(self) -> dict:
-        names = self._pointers()
+    def _pointer(self, version: int | None = None) -> dict:
+        names = self._pointers() if version is None else [f"_v{version:08d}.json"]
         if not names:
             raise FileNotFoundError(f"no collection store at {self.root}")
         return json.loads(fs.read_text(self.spark, f"{self.root}/{names[-1]}"))
@@ -124,9 +124,10 @@ class CollectionStore:
     def _read_records(self, path: str) -> DataFrame:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
-    def records(self, collection: str | None = None) -> DataFrame:
-        """The current records: the base with the deltas applied."""
-        p = self._pointer()
+    def records(self, collection: str | None = None, version: int | None = None) -> DataFrame:
+        """The records of the current or an earlier version: the base with
+        the deltas applied.  A delta row without a vector removes a record."""
+        p = self._pointer(version)
         base = self._read_records(p["records"])
         deltas = p.get("deltas", [])
         if collection is not None:
@@ -148,7 +149,7 @@ class CollectionStore:
         if sum(d["rows"] for d in deltas) <= MAX_BROADCAST_DELTA_ROWS:
             keys = F.broadcast(keys)
         kept = base.join(keys, ["collection", "id"], "left_anti")
-        return kept.unionByName(newest.select(*RECORD_COLUMNS))
+        return kept.unionByName(newest.where(F.col("embedding").isNotNull()).select(*RECORD_COLUMNS))
 
     def count(self) -> DataFrame:
         """collection, n_records for every described or populated collection."""
@@ -194,7 +195,8 @@ class CollectionStore:
         return version
 
     def upsert(self, records: DataFrame, descriptors: DataFrame | None = None) -> int:
-        """Insert or replace ``records`` (one row per (collection, id)) by
+        """Insert or replace ``records`` (one row per (collection, id); one
+        without a vector is removed) by
         writing them as a new delta, together with new ``descriptors`` if
         given, in one version; compacts the deltas into a new base once they
         outgrow their share of it.  Returns the new version."""

@@ -16,6 +16,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_FILES = 200_000
 
 
+# A side of a join is sent to every executor only up to this many narrow rows.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` marked for a broadcast join while it has few rows.
+
+    ``rows`` is an upper bound of its size where one is known cheaply; else
+    the rows are counted.
+    """
+    rows = df.count() if rows is None else rows
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a DataFrame read in fewer partitions than there are task
     slots (one row group holding a whole table), so per-row text and decode
