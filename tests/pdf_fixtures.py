@@ -43,57 +43,3 @@ def pdf_bytes(pages: list[list[str]], compress: bool = True, broken_page: int |
     out += b"".join(b"%010d 00000 n \n" % o for o in offsets)
     out += b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (len(objs) + 1, xref)
     return bytes(out)
-
-
-def pdf_with_object_stream(lines: list[str]) -> bytes:
-    """A one-page PDF whose catalog, page tree and page sit in a compressed
-    object stream, as PDF 1.5 writers produce (made up for the test)."""
-    content = b"BT /F1 10 Tf 12 TL 72 740 Td\n" + b"".join(
-        b"(" + _escape(line) + b") Tj T*\n" for line in lines) + b"ET"
-    packed = [
-        (1, b"<< /Type /Catalog /Pages 2 0 R >>"),
-        (2, b"<< /Type /Pages /Kids [3 0 R] /Count 1 >>"),
-        (3, b"<< /Type /Page /Parent 2 0 R /Contents 4 0 R >>"),
-    ]
-    header, body, off = b"", b"", 0
-    for num, obj in packed:
-        header += b"%d %d " % (num, off)
-        body += obj + b"\n"
-        off += len(obj) + 1
-    raw = zlib.compress(header + body)
-    objstm = (b"<< /Type /ObjStm /N 3 /First %d /Length %d /Filter /FlateDecode >>\nstream\n"
-              % (len(header), len(raw)) + raw + b"\nendstream")
-    stream4 = b"<< /Length %d >>\nstream\n" % len(content) + content + b"\nendstream"
-    out = bytearray(b"%PDF-1.5\n")
-    out += b"4 0 obj\n" + stream4 + b"\nendobj\n"
-    out += b"5 0 obj\n" + objstm + b"\nendobj\n"
-    out += b"trailer\n<< /Size 6 /Root 1 0 R >>\n%%EOF\n"
-    return bytes(out)
-
-
-def pdf_with_cid_font(text: str) -> bytes:
-    """A one-page PDF whose font maps 2-byte glyph codes to text through a
-    ToUnicode CMap (codes and map made up for the test)."""
-    chars = sorted(set(text))
-    code = {c: i + 1 for i, c in enumerate(chars)}
-    cmap = (b"/CIDInit /ProcSet findresource begin\n1 begincodespacerange\n<0000> <FFFF>\n"
-            b"endcodespacerange\n%d beginbfchar\n" % len(chars)
-            + b"".join(b"<%04X> <%s>\n" % (code[c], c.encode("utf-16-be").hex().upper().encode())
-                       for c in chars)
-            + b"endbfchar\nendcmap\n")
-    shown = "".join(f"{code[c]:04X}" for c in text).encode()
-    content = b"BT /F2 10 Tf 72 740 Td <" + shown + b"> Tj ET"
-    objs = [
-        b"<< /Type /Catalog /Pages 2 0 R >>",
-        b"<< /Type /Pages /Kids [3 0 R] /Count 1 /Resources << /Font << /F2 5 0 R >> >> >>",
-        b"<< /Type /Page /Parent 2 0 R /Contents 4 0 R >>",
-        b"<< /Length %d >>\nstream\n" % len(content) + content + b"\nendstream",
-        b"<< /Type /Font /Subtype /Type0 /BaseFont /Made-Up /Encoding /Identity-H "
-        b"/ToUnicode 6 0 R >>",
-        b"<< /Length %d >>\nstream\n" % len(cmap) + cmap + b"\nendstream",
-    ]
-    out = bytearray(b"%PDF-1.4\n")
-    for n, body in enumerate(objs, start=1):
-        out += b"%d 0 obj\n" % n + body + b"\nendobj\n"
-    out += b"trailer\n<< /Size 7 /Root 1 0 R >>\n%%EOF\n"
-    return bytes(out)
