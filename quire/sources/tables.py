@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Per-file row counts are broadcast to number rows only while the number of
-# files stays under this bound (one small row per file).
-MAX_BROADCAST_FILES = 200_000
+# Per-file row counts are broadcast to number rows while the files' names take
+# at most this many bytes (some two million files).
+MAX_BROADCAST_FILE_NAMES = 256 << 20
 
 
 # A side of a join is sent to every executor only up to this many narrow rows.
@@ -67,8 +67,8 @@ def with_file_order(df: DataFrame, row_no: str = "row_no") -> DataFrame:
     before any filter, and keep ``_file`` / ``_row`` for later ordering."""
     base = df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_row"))
-    n_files = len(df.inputFiles())
-    if n_files <= 1:
+    files = df.inputFiles()
+    if len(files) <= 1:
         # One file: its row index is the file order.
         return base.withColumn(row_no, (F.col("_row") + 1).cast("bigint"))
     counts = base.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
@@ -79,7 +79,7 @@ def with_file_order(df: DataFrame, row_no: str = "row_no") -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    if n_files <= MAX_BROADCAST_FILES:
+    if sum(map(len, files)) <= MAX_BROADCAST_FILE_NAMES:
         offsets = F.broadcast(offsets)
     return (
         base.join(offsets, "_file")
@@ -89,7 +89,7 @@ def with_file_order(df: DataFrame, row_no: str = "row_no") -> DataFrame:
 
 
 def number_within(df: DataFrame, key: str, out: str, file_col: str = "_file",
-                  row_col: str = "_row", segment_rows: int = 1 << 20) -> DataFrame:
+                  row_col: str = "_row", segment_rows: int = 1 << 16) -> DataFrame:
     """Number each key's rows from 1 in file order; null keys get null.
 
     A key can hold a large share of the table (one huge document), so rows
