@@ -145,12 +145,46 @@ def test_repeated_lines(spark):
     near = long.replace(long.split()[30], "zz", 1)
     docs = frame(spark, [f"{long}\nshort line", f"first {prose(8, 9)}\n{long.upper()}!", near, "short line", f"{long}\n", None])
     got = {(r.doc_id, r.line): (r.kept_doc_id, r.kept_line) for r in lines.repeated_lines(docs).collect()}
-    assert {(1, 1), (4, 0)} <= set(got) <= {(1, 1), (4, 0), (2, 0)} and set(got.values()) == {(0, 0)}
+    assert set(got) == {(1, 1), (4, 0), (2, 0)} and set(got.values()) == {(0, 0)}
     kept = {r.doc_id: r.text for r in lines.dedupe_lines(docs).collect()}
     assert kept[0] == f"{long}\nshort line" and kept[1] == f"first {prose(8, 9)}" and kept[3] == "short line"
     assert 4 not in kept and kept[5] is None
 
 
+def test_similar_lines_against_all_pairs(spark):
+    rng, texts = random.Random(9), []
+    for base in range(120):
+        own = prose(base, rng.choice([5, 6, 9, 15, 16, 19, 20, 40, 90])).split()
+        texts.append(" ".join(own))
+        for _ in range(3):
+            copy = list(own)
+            for _ in range(rng.randint(1, 1 + len(own) // 5)):
+                at = rng.randrange(len(copy))
+                copy[at : at + rng.randint(0, 1)] = ["new" + rng.choice("abcdefgh") * rng.randint(1, 9)] * rng.randint(0, 1)
+                copy = copy or ["x"]
+            texts.append(" ".join(copy))
+    own = [t.split() for t in texts]
+
+    def similar(a, b):
+        if abs(len(a) - len(b)) > max(len(a), len(b)) // 5:
+            return False
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1] <= max(len(a), len(b)) // 5
+
+    label = list(range(len(texts)))
+    pairs = [(i, j) for i, j in itertools.combinations(range(len(texts)), 2)
+             if min(len(own[i]), len(own[j])) >= lines.MIN_WORDS and set(own[i]) & set(own[j]) and similar(own[i], own[j])]
+    for _ in texts:
+        for i, j in pairs:
+            label[i] = label[j] = min(label[i], label[j])
+    got = {r.doc_id: r.kept_doc_id for r in lines.repeated_lines(frame(spark, texts)).collect()}
+    assert got == {i: x for i, x in enumerate(label) if i != x}
+
+
 @pytest.mark.parametrize("n,percent", [(4, 85), (5, 80)])
 def test_jaccard_components(spark, n, percent):
     rng, texts = random.Random(4), [None, "", "a b", "A b", "a b c"]
