@@ -153,6 +153,7 @@ def test_repeated_lines(spark):
 
 def test_similar_lines_against_all_pairs(spark):
     rng, texts = random.Random(9), []
+    common = prose(99, 6)
     for base in range(120):
         own = prose(base, rng.choice([5, 6, 9, 15, 16, 19, 20, 40, 90])).split()
         texts.append(" ".join(own))
@@ -163,6 +164,8 @@ def test_similar_lines_against_all_pairs(spark):
                 copy[at : at + rng.randint(0, 1)] = ["new" + rng.choice("abcdefgh") * rng.randint(1, 9)] * rng.randint(0, 1)
                 copy = copy or ["x"]
             texts.append(" ".join(copy))
+    # many unlike lines share a passage, and a few of them are similar
+    texts += [f"{common} {prose(1000 + i // 2, 12)} {'end' if i % 2 else 'stop'}" for i in range(90)]
     own = [t.split() for t in texts]
 
     def similar(a, b):
