@@ -21,10 +21,12 @@ from quire.llm import words
 from quire.llm.graph import components
 from quire.llm.tables import read, staged, staged_small
 
-#: Slices of its shingles that a set is looked up by.  Of pairs exactly at the
-#: threshold about one in 30,000 agrees on none; more similar pairs fare better.
+#: Slices of its shingles that a set is looked up by.
 SLICES = 60
-_SLICE_TOKENS = 8
+#: Shingles that only one of two sets at the threshold has, in a slice, at most on average.
+_SLICE_DIFFERS = 1.8
+#: Smaller sets are cut into more slices than two similar ones differ in.
+_SLICED_FROM = 64
 #: Sets compared by one task; a larger group is split into pairs of such blocks.
 BLOCK = 512
 #: Sets whose union is one row of the token-group matrix.
@@ -56,8 +58,10 @@ def _slices(values: np.ndarray, bounds: np.ndarray, band: np.ndarray, percent: i
     has falls into it.
     """
     least = np.ceil(2 ** (band / 2))
+    # the larger set may be beyond its band by as much as the threshold allows
+    tokens = max(1, int(_SLICE_DIFFERS * percent / (2 ** 0.5 * max(100 - percent, 1))))
     differ = np.floor(np.ceil(2 ** ((band + 1) / 2)) * (100 - percent) / percent)
-    parts = np.where(least >= 8 * _SLICE_TOKENS, least // _SLICE_TOKENS, differ + 1).astype(np.int64)
+    parts = np.where(least >= max(_SLICED_FROM, tokens), least // tokens, differ + 1).astype(np.int64)
     rounds = np.where(parts > 1, -(-SLICES // parts), 0)
     need = np.maximum(1, np.minimum(5, least // parts // 2))
     owner = np.repeat(np.arange(len(band)), np.diff(bounds))

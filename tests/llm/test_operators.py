@@ -213,6 +213,19 @@ def test_jaccard_components(spark, n, percent):
     assert got == {i: (len(sets[i]), label[i]) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("percent,sizes", [(80, (181, 226)), (80, (250, 250)), (85, (170, 200))])
+def test_sets_at_the_threshold_share_a_slice(spark, percent, sizes):
+    rng, rows = random.Random(5), []
+    small, large = sizes
+    common = small if small < large else math.ceil(2 * small * percent / (100 + percent))
+    for i in range(1500):
+        # texts of single-word shingles, so that sets have exactly these sizes
+        own = [f"w{rng.getrandbits(60)}" for _ in range(small + large - common)]
+        rows += [" ".join(own[:small]), " ".join(own[small - common : small] + own[small:])]
+    got = [set(r.slices) for r in jaccard.shingle_sets(frame(spark, rows), 1, percent).orderBy("doc_id").collect()]
+    assert sum(not a & b for a, b in zip(got[::2], got[1::2])) <= 1
+
+
 def test_links_between_blocks_equal_links_within():
     rng = np.random.default_rng(1)
     base = [np.unique(rng.integers(0, 2**60, 50).astype(np.uint64)) for _ in range(12)]
