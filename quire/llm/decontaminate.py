@@ -89,19 +89,21 @@ def leaks(hashes: np.ndarray, by_size: dict[int, Items], known: np.ndarray) -> l
             continue
         for n, items in by_size.items():
             size = n - shingle + 1
-            if min(n, SHINGLE) != shingle or len(values) < size:
+            if min(n, SHINGLE) != shingle:
                 continue
-            # a window as similar as asked for shares at least that part of its shingles
-            starts = np.flatnonzero(shared[size:] - shared[:-size] >= SIMILARITY * size)
+            # a text shorter than the item is one window
+            width = min(size, len(values))
+            # a window as similar as asked for shares at least that part of the item's shingles
+            starts = np.flatnonzero(shared[width:] - shared[:-width] >= SIMILARITY * size)
             if not len(starts):
                 continue
-            at, end = starts[0], starts[-1] + size
-            for i, j in zip(*near(words.simhash(values[at:end], starts - at, starts - at + size), items.prints)):
+            at, end = starts[0], starts[-1] + width
+            for i, j in zip(*near(words.simhash(values[at:end], starts - at, starts - at + width), items.prints)):
                 start = int(starts[i])
-                score = similarity(values[start : start + size], items.shingles[j])
+                score = similarity(values[start : start + width], items.shingles[j])
                 old = best.get(items.ids[j])
                 if score >= SIMILARITY and (old is None or score > old["similarity"]):
-                    best[items.ids[j]] = {"item_id": items.ids[j], "first_word": start, "n_words": n, "similarity": score}
+                    best[items.ids[j]] = {"item_id": items.ids[j], "first_word": start, "n_words": width + shingle - 1, "similarity": score}
     return list(best.values())
 
 
@@ -109,8 +111,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` with ``leaks``: the benchmark items their texts hold, and where.
 
     ``items`` has item_id and text.  A leak is a window of as many words as
-    the item whose five-word shingles are at least 0.8 similar; items with
-    fewer words must match whole.  Null and empty texts and items match
+    the item, or a whole shorter text, whose five-word shingles are at least
+    0.8 similar; items with fewer than five words must match whole.  Null and empty texts and items match
     nothing.  Rows are neither added nor lost; a column ``leaks`` is replaced.
     """
     docs = docs.drop("leaks").withColumn("leaks", F.array().cast(f"array<{LEAK}>"))

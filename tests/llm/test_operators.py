@@ -245,6 +245,14 @@ def test_leaks(spark):
     assert got == {0: {(1, 50, 40)}, 1: {(1, 0, 40)}, 2: {(2, 1, 3)}, 3: set(), 4: set(), 5: set()}
 
 
+def test_shortened_items_that_stand_alone_are_leaks(spark):
+    item = prose(11, 40).split()
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    texts = [" ".join(item[:39]), " ".join(item[3:]), " ".join(item[:30]), " ".join(item[:3])]
+    got = {r.doc_id: [(x.first_word, x.n_words, round(x.similarity, 2)) for x in r.leaks] for r in decontaminate.find_leaks(frame(spark, texts), items).collect()}
+    assert got == {0: [(0, 39, 0.97)], 1: [(0, 37, 0.92)], 2: [], 3: []}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     sources = [None, "a", "b", "c", "d"]
