@@ -55,12 +55,28 @@ def plain(url: Column) -> Column:
 
 
 def _target(url: Column, link: Column) -> Column:
-    """Absolute form of an absolute, scheme-relative or root-relative link; else null."""
+    """Absolute form of a link on the page ``url``; null if it is empty or leads to no host, like ``mailto:``."""
     link = F.replace(link, F.lit("&amp;"), F.lit("&"))
     scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
-    return (F.when(link.contains("://"), link)
+    site = F.concat(scheme, F.lit("://"), host(url))
+    own = F.regexp_extract(link, r"(?s)^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(url), r"(?s)^/(.*/)?", 1))
+    whole = _without_dots(F.when(link.startswith("/"), own).otherwise(F.concat(folder, own)))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+            .when((link == "") | link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (scheme == ""), None)
             .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))
-            .when(link.startswith("/"), F.concat(scheme, F.lit("://"), host(url), link)))
+            .when(link.startswith("#"), F.concat(F.regexp_replace(url, r"(?s)#.*$", ""), link))
+            .when(link.startswith("?"), F.concat(site, path(url), link))
+            .otherwise(F.concat(site, whole, F.regexp_extract(link, r"(?s)[?#].*$", 0))))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path from the root with its ``.`` and ``..`` segments resolved."""
+    names = F.split(F.regexp_replace(path, r"(?<=/)(\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(names, 2, F.size(names)), F.array().cast("array<string>"), lambda done, name: (
+        F.when(name == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(name == ".", done).otherwise(F.concat(done, F.array(name)))))
+    return F.concat(F.lit("/"), F.array_join(kept, "/"))
 
 
 def aliases(pages: DataFrame) -> DataFrame:

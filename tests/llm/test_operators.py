@@ -76,6 +76,18 @@ def test_url_rules_and_aliases(spark):
         10: ("d.org", "/", None, "block")}
 
 
+def test_relative_links_are_resolved(spark):
+    want = {"page.html": "http://a.org/x/y/page.html", "../p?q=../r#s": "http://a.org/x/p?q=../r#s", "?id=3": "http://a.org/x/y/z?id=3", "./": "http://a.org/x/y/",
+            "..": "http://a.org/x/", "../../../../p": "http://a.org/p", "/r/./s/../t": "http://a.org/r/t", "//b.org/p": "http://b.org/p", "p?u=http://c.org/": "http://a.org/x/y/p?u=http://c.org/",
+            "https://c.org/p": "https://c.org/p", "mailto:x": None}
+    pages = spark.createDataFrame([("http://a.org/x/y/z?k=1", f'<link rel="canonical" href="{link}">') for link in want], "url string, html string")
+    assert {r.b for r in urls.aliases(pages).collect()} == {x for x in want.values() if x}
+    top = spark.createDataFrame([("http://a.org", '<meta http-equiv=refresh content="0; url=p">')], "url string, html string")
+    assert [r.b for r in urls.aliases(top).collect()] == ["http://a.org/p"]
+    blocked = spark.createDataFrame([("http://a.org/x", '<link rel=canonical href="fr/p">'), ("http://b.net/x", '<link rel=canonical href="fr/p">')], "url string, html string")
+    assert {r.url: r.verdict for r in urls.judge(blocked).collect()} == {"http://a.org/x": "allow", "http://b.net/x": "block"}
+
+
 def test_quality_counts(spark):
     texts = [None, "", "a b c d e f a b c d e", "x | y\nx | y\n\n\nx | y ", "\n\none $ two", prose(5, 300), "lo lo lo lo lo lo lo"]
     for row, text in zip(quality.judge(frame(spark, texts)).orderBy("doc_id").collect(), texts):
