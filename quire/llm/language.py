@@ -22,8 +22,6 @@ from quire.llm.tables import read
 
 #: Trigram buckets; the model holds one number for each of them and each language.
 BUCKETS = 1 << 16
-#: Most languages that one text is taken to mix.
-MAX_MIXED = 3
 _ROUNDS = 8
 _SMOOTHING = 0.5
 _SPACE = 32
@@ -84,8 +82,7 @@ def mixtures(likelihoods: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     ``likelihoods`` (languages, words) are scaled to at most 1 a word, and
     ``bounds`` gives the words of each text, at least one.
     """
-    n = np.diff(bounds)
-    languages = len(likelihoods)
+    languages, n = len(likelihoods), np.diff(bounds)
 
     def parts(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         drawn = likelihoods * np.repeat(shares.astype(np.float32), n, axis=1)
@@ -100,13 +97,25 @@ def mixtures(likelihoods: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
 
     whole = fitted(np.full((languages, len(n)), 1 / languages))
     rank = np.argsort(np.argsort(-whole, axis=0, kind="stable"), axis=0)
-    best, chosen = np.full(len(n), -np.inf), whole
-    for size in range(1, min(languages, MAX_MIXED) + 1):
-        shares = np.where(rank < size, np.maximum(whole, 1e-6), 0)
-        shares = fitted(shares / shares.sum(0)) if size > 1 else (rank == 0) * 1.0
+    best, chosen = np.full(len(n), -np.inf), whole.copy()
+    total = parts(whole)[1]
+    # no proportions fit better than these by more than the steepest way up (the fit is concave)
+    steepest = np.add.reduceat(likelihoods / total, bounds[:-1], axis=1).max(0) / n
+    most = np.add.reduceat(np.log(total), bounds[:-1], dtype=np.float64) + n * np.log(np.maximum(steepest, 1))
+    left = np.arange(len(n))
+    for size in range(1, languages + 1):
+        # larger sets are tried only where they can outweigh their penalty
+        may = most[left] - (size - 1) * np.log(n + 1) > best[left]
+        if not may.any():
+            break
+        if not may.all():
+            likelihoods, left, n = likelihoods[:, np.repeat(may, n)], left[may], n[may]
+            bounds = np.concatenate([[0], np.cumsum(n)])
+        shares = np.where(rank[:, left] < size, np.maximum(whole[:, left], 1e-6), 0)
+        shares = fitted(shares / shares.sum(0)) if size > 1 else (rank[:, left] == 0) * 1.0
         fit = np.add.reduceat(np.log(parts(shares)[1]), bounds[:-1], dtype=np.float64) - (size - 1) * np.log(n + 1)
-        chosen = np.where(fit > best, shares, chosen)
-        best = np.maximum(fit, best)
+        better = fit > best[left]
+        chosen[:, left[better]], best[left[better]] = shares[:, better], fit[better]
     return whole, chosen
 
 

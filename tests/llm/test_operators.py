@@ -111,6 +111,16 @@ def test_languages_of_mixed_texts(spark):
     assert {r.lang_pred for r in language.identify(tests, *language.train(learned.limit(0))).collect()} == {"und"}
 
 
+def test_texts_may_mix_all_languages(spark):
+    rng = random.Random(2)
+    make = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
+    letters = ["abcde", "fghij", "klmno", "pqrst", "uvwxy"]
+    learned = spark.createDataFrame([(make(x, 300), x) for x in letters], "text string, lang string")
+    texts = spark.createDataFrame([(k, " ".join(make(x, 40) for x in letters[:k])) for k in range(1, 6)], "doc_id long, text string")
+    for row in language.identify(texts, *language.train(learned)).collect():
+        assert row.languages == pytest.approx({x: 1 / row.doc_id for x in letters[: row.doc_id]}, abs=0.03)
+
+
 def test_automaton_against_a_walk(spark):
     texts = [prose(i, 40) for i in range(12)] + [None, prose(3, 40) + " NEW", "lo Lo"]
     docs = frame(spark, texts).selectExpr("*", "doc_id % 5 = 4 AS held_out")
