@@ -173,6 +173,17 @@ def test_repeated_lines(spark):
     assert 4 not in kept and kept[5] is None
 
 
+def test_repeated_lines_without_spaces(spark):
+    rng, texts = random.Random(3), []
+    for first in (0x4E00, 0x3041, 0x0E01):
+        # made-up letter sequences
+        line, other = ("".join(chr(first + rng.randrange(40)) for _ in range(30)) for _ in range(2))
+        near = line[:12] + "x" + line[13:]
+        texts += [f"{line}\n{line[:9]}", f"{other}\n{line}\u3002", near, line[:9]]
+    got = {(r.doc_id, r.line) for r in lines.repeated_lines(frame(spark, texts)).collect()}
+    assert got == {(i + k, 2 - k) for i in (0, 4, 8) for k in (1, 2)}
+
+
 def test_similar_lines_against_all_pairs(spark):
     rng, texts = random.Random(9), []
     common = prose(99, 6)
