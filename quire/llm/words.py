@@ -145,10 +145,22 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray
     return values, owners
 
 
+#: Four bits as four counters of 16 bits.
+_COUNTERS = np.array([sum((x >> k & 1) << 16 * k for k in range(4)) for x in range(16)], np.uint64)
+
+
 def simhash(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Fingerprint of each range of hashes: per bit, what most of them have."""
+    prints, sizes = np.zeros(len(first), np.uint64), last - first
     if not len(first):
-        return np.zeros(0, np.uint64)
-    bits = np.unpackbits(np.append(hashes, np.uint64(0)).view(np.uint8)).reshape(-1, 64)
-    sums = np.add.reduceat(bits, np.stack([first, last], axis=1).ravel(), axis=0, dtype=np.int32)[::2]
-    return np.packbits(2 * sums > (last - first)[:, None], axis=1).view(np.uint64).ravel()
+        return prints
+    hashes, ranges = np.append(hashes, np.uint64(0)), np.stack([first, last], axis=1).ravel()
+    for at in range(0, 64, 4):
+        sums = np.add.reduceat(_COUNTERS[hashes >> np.uint64(at) & np.uint64(15)], ranges)[::2]
+        for k in range(4):
+            most = 2 * (sums >> np.uint64(16 * k) & np.uint64(0xFFFF)).astype(np.int64) > sizes
+            prints |= most.astype(np.uint64) << np.uint64(at + k)
+    for i in np.flatnonzero(sizes >= 1 << 16):  # too long for the counters
+        own = hashes[first[i] : last[i]]
+        prints[i] = sum(1 << k for k in range(64) if 2 * int((own >> np.uint64(k) & np.uint64(1)).sum()) > sizes[i])
+    return prints
