@@ -25,13 +25,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near copies.
 
-    Documents without doc_id stay; rows equal in doc_id and text count once.
+    Documents without doc_id stay.  If ids repeat, rows equal in doc_id and
+    text count once, and different texts with one id are judged each for itself.
     """
-    linked = jaccard.link_documents(docs)
-    copies = staged_small(linked.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated.take(1) else kept
+    if not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").take(1):
+        linked = jaccard.link_documents(docs)
+        copies = staged_small(linked.where("doc_id != component_id").select("doc_id"), "near-copies")
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = staged(docs.dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("doc_id", "text")), "near-rows")
+    ids = rows.where("doc_id IS NOT NULL").select("_row", F.col("doc_id").alias("_id"))
+    linked = jaccard.link_documents(rows.where("doc_id IS NOT NULL").select(F.col("_row").alias("doc_id"), "text"))
+    linked = staged(linked.join(ids, linked.doc_id == ids._row), "near-links")
+    first = linked.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first"))
+    copies = linked.join(first, "component_id").where("_row != first._row").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def remove_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
