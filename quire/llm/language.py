@@ -149,7 +149,7 @@ def identify(docs: DataFrame, langs: list[str], model: np.ndarray) -> DataFrame:
                 top = chosen.argmax(0)
                 names[rows], scores[rows] = np.array(langs, object)[top], np.clip(whole[top, np.arange(len(top))], 0, 1)
                 for row, shares in zip(rows, chosen.T):
-                    found[row] = [(langs[k], float(shares[k])) for k in np.flatnonzero(shares > 1e-3)]
+                    found[row] = [(langs[k], float(shares[k])) for k in np.flatnonzero(shares)]
             yield pa.RecordBatch.from_arrays(
                 [*piece.columns, pa.array(names, pa.string()), pa.array(scores),
                  pa.array(found, pa.map_(pa.string(), pa.float64()))], [*piece.schema.names, *added.names])

@@ -108,6 +108,16 @@ def _asked(blocks: DataFrame, parts: int) -> DataFrame:
     return blocks.mapInArrow(asked, "kind long, part long, block long, hashes binary, counts binary")
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest one takes, four or eight, and which."""
+    kind = "<u4" if counts.max(initial=0) < 1 << 32 else "<u8"
+    return kind[-1].encode() + counts.astype(kind).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{chr(data[0])}", offset=1)
+
+
 def _answered(table: pa.Table) -> pa.Table:
     """The corpus counts of what each block asked for, and a summary as block -1."""
     sizes = np.array([len(x) // 4 for x in table.column("counts").to_pylist()])
@@ -115,9 +125,10 @@ def _answered(table: pa.Table) -> pa.Table:
     low[:, :6] = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint8).reshape(-1, 6)
     _, which = np.unique(low.view(np.uint64).ravel(), return_inverse=True)
     counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
-    totals = np.bincount(which, counts).astype(np.int64)
+    totals = np.zeros(which.max(initial=-1) + 1, np.int64)
+    np.add.at(totals, which, counts.astype(np.int64))
     kind, part = table.column("kind")[0].as_py(), table.column("part")[0].as_py()
-    answers = [x.astype(np.uint32).tobytes() for x in np.split(totals[which], np.cumsum(sizes)[:-1])]
+    answers = [_packed(x) for x in np.split(totals[which], np.cumsum(sizes)[:-1])]
     seen = totals[totals > 0]
     bins = np.floor(np.log2(seen)).astype(np.int64)
     summary = np.concatenate([[len(seen), (seen == 1).sum()], np.bincount(bins, minlength=_BINS), np.bincount(bins, seen, _BINS)])
@@ -185,7 +196,7 @@ def score(docs: DataFrame) -> DataFrame:
     def traversed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
             block = _read(row)
-            once, twice = (np.frombuffer(b"".join(x["counts"] for x in row["known"] if x["kind"] == kind), np.uint32)
+            once, twice = (np.concatenate([_unpacked(x["counts"]) for x in row["known"] if x["kind"] == kind])
                            .astype(np.float64) for kind in (0, 1))
             _, pair = block.pairs()
             seen = once[block.tokens]

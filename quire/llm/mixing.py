@@ -82,10 +82,10 @@ def thresholds(docs: DataFrame, sources: DataFrame) -> DataFrame:
 
 def take(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     """``docs`` (with source, size, draw) and how many words the mix takes of each, repeats counted."""
-    cuts = cuts.withColumnRenamed("source", "of")
-    times = F.col("rounds") + (F.col("draw") < F.col("below")).cast("long")
-    return (docs.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
-            .withColumn("taken", F.col("size") * times).drop("of", "rounds", "below", "weight"))
+    cuts = cuts.select("source_size", "target", *(F.col(x).alias(f"_{x}") for x in ("source", "rounds", "below")))
+    times = F.col("_rounds") + (F.col("draw") < F.col("_below")).cast("long")
+    return (docs.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .withColumn("taken", F.col("size") * times).drop("_source", "_rounds", "_below"))
 
 
 def source_cuts(narrow: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:

@@ -120,13 +120,13 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, edges: DataFrame |
     links = aliases(pages)
     classes = staged(components(links if edges is None else links.union(edges.select("a", "b"))), "url-classes")
     urls = pages.select("url").union(classes.select("node")).where("url IS NOT NULL").distinct()
-    own = staged(_rules_of(urls, rules), "url-rules")
+    own = staged(_rules_of(urls, rules), "url-rules").withColumnRenamed("own", "_own")
     blocked = (own.join(classes, own.url == classes.node).groupBy("component")
-               .agg(F.bool_or(F.col("own") == "allow").alias("spared")).where("NOT spared"))
-    reached = classes.join(blocked, "component").select(F.col("node").alias("url"), F.lit("block").alias("reached"))
+               .agg(F.bool_or(F.col("_own") == "allow").alias("spared")).where("NOT spared"))
+    reached = classes.join(blocked, "component").select(F.col("node").alias("url"), F.lit("block").alias("_reached"))
     return (pages.join(own, "url", "left").join(reached, "url", "left")
             .withColumns({"host": host(F.col("url")), "path": path(F.col("url")),
-                          "verdict": F.coalesce("own", "reached", F.lit("allow"))}).drop("own", "reached"))
+                          "verdict": F.coalesce("_own", "_reached", F.lit("allow"))}).drop("_own", "_reached"))
 
 
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
