@@ -9,7 +9,9 @@ A store is a folder with:
 * ``records/vNNNNNNNN/``: the base snapshot, one row per (collection, id),
   partitioned by collection so a search reads only the collection it needs;
 * ``deltas/vNNNNNNNN/``: records upserted since the base, one folder per
-  upsert, newest last.
+  upsert, newest last;
+* ``created/vNNNNNNNN-N/``: the empty table that a collection created without
+  records starts with; the pointer's ``created`` names it by collection.
 
 An upsert writes only its own records as a delta, so its cost follows the
 size of the batch, not of the collection.  Readers resolve the deltas (the
@@ -163,13 +165,19 @@ class CollectionStore:
 
     # ---- writing --------------------------------------------------------
     def publish(self, descriptors: DataFrame | None = None,
-                records: DataFrame | None = None, rows: int | None = None) -> int:
+                records: DataFrame | None = None, rows: int | None = None,
+                created: tuple[str, ...] = ()) -> int:
         """Write a new version from the given tables (unchanged parts are
-        carried over unchanged) and make it current."""
+        carried over unchanged) and make it current.  Each collection in
+        ``created`` gets an empty table."""
         current = self._pointer() if self._pointers() else {}
         version = self.version() + 1
         tag = f"v{version:08d}"
-        entry = {"version": version}
+        entry = {"version": version, "created": dict(current.get("created", {}))}
+        for n, name in enumerate(created):
+            path = f"{self.root}/created/{tag}-{n}"
+            self.spark.createDataFrame([], RECORD_SCHEMA).write.mode("errorifexists").parquet(path)
+            entry["created"][name] = path
         if descriptors is not None:
             path = f"{self.root}/descriptors/{tag}"
             descriptors.select(*DESCRIPTOR_COLUMNS).write.mode("errorifexists").parquet(path)
@@ -215,7 +223,8 @@ class CollectionStore:
         if base_rows is None:
             base_rows = self._read_records(current["records"]).count()
         entry = {"version": version, "descriptors": current["descriptors"],
-                 "records": current["records"], "base_rows": base_rows, "deltas": deltas}
+                 "records": current["records"], "base_rows": base_rows, "deltas": deltas,
+                 "created": current.get("created", {})}
         self._commit(version, entry)
         if sum(d["rows"] for d in deltas) > max(COMPACT_MIN_ROWS, COMPACT_SHARE * base_rows):
             return self.publish(records=self.records())
@@ -224,7 +233,7 @@ class CollectionStore:
     def get_or_create(self, names: DataFrame, encoder: str | None = None,
                       dimension: int | None = None) -> DataFrame:
         """Open each name in ``names`` (column ``name``), creating an empty
-        cosine collection with a descriptor for every unknown one.
+        cosine collection with a descriptor and an empty table for every unknown one.
 
         Returns name, existed, n_records, metric, dimension.  Running it again
         finds every collection and changes nothing.
@@ -242,7 +251,7 @@ class CollectionStore:
                 F.lit(encoder).cast("string").alias("encoder"),
                 F.current_timestamp().alias("created_at"),
             )
-            self.publish(descriptors=known.unionByName(created))
+            self.publish(descriptors=known.unionByName(created), created=tuple(r["name"] for r in missing.collect()))
         descriptors = self.descriptors()
         counts = self.records().groupBy(F.col("collection").alias("name")).agg(
             F.count(F.lit(1)).alias("n_records"))

@@ -88,3 +88,12 @@ def test_related_papers(spark, data):
     got = [(r.collection, r.doc_id, r["rank"], r.related_doc_id, round(r.distance, 9)) for r in related_papers(spark, tables_dir(data)).collect()]
     assert len(got) == len(want) and sorted(r[:3] for r in got) == sorted(r[:3] for r in want)
     assert {(r[0], r[1], r[3], r[4]) for r in got} == {(r[0], r[1], r[3], r[4]) for r in want}
+
+
+def test_large_query_tables_go_through_cells(spark, monkeypatch):
+    from quire.operators import search as operators
+    d = tables_dir("sf0.01")
+    plain = sorted(tuple(r) for r in cosine_top_k(spark, d).collect())
+    monkeypatch.setattr(operators, "MAX_BLOCK_VALUES", 100)
+    monkeypatch.setattr(operators, "query_blocks", None)
+    assert sorted(tuple(r) for r in cosine_top_k(spark, d).collect()) == plain
