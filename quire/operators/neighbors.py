@@ -106,51 +106,52 @@ def _by_space(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Recor
             yield space, batch.filter(pa.array(spaces == space))
 
 
+def learn_centroids(records: DataFrame) -> dict[str, np.ndarray]:
+    """Centroids of every space of ``records (space, id, vec)``, from a sample chosen by a hash of the id.
+
+    A space of zero vectors has none.
+    """
+    sizes = records.groupBy("space").agg(F.count("*").alias("n"))
+    chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("n") < LEARNED_FROM * 1_000_000
+    sample = records.select("space", "id", "vec").join(F.broadcast(sizes), "space").where(chosen).select("space", "n", "vec")
+
+    def learned(table: pa.Table) -> pa.Table:
+        x = _unit(_rows(table.column("vec").combine_chunks()))
+        x = x[x.any(axis=1)]
+        m = int(np.clip(table.column("n")[0].as_py() ** 0.5 / 2, 1, MAX_CELLS))
+        found = centroids(x, m) if len(x) else np.zeros((0, 1))
+        return pa.table({"space": pa.array([table.column("space")[0].as_py()] * len(found), pa.string()), "centroid": _lists(found)})
+
+    rows = sample.groupBy("space").applyInArrow(learned, "space string, centroid array<double>").toArrow()
+    spaces = np.array(rows.column("space").to_pylist(), object)
+    return {space: _rows(rows.column("centroid").combine_chunks().filter(pa.array(spaces == space))) for space in set(spaces)}
+
+
+def deal(records: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
+    """``records (space, id, vec)`` as unit vectors with their cell and the angle to its centroid."""
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for space, batch in _by_space(batches):
+            x = _unit(_rows(batch.column("vec")))
+            cell, angle = np.full(len(x), _ZERO_CELL), np.full(len(x), _RIGHT)
+            real = np.flatnonzero(x.any(axis=1))
+            if len(real):
+                near = x[real] @ known[space].T
+                cell[real], angle[real] = near.argmax(axis=1), np.arccos(np.clip(near.max(axis=1), -1, 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("space"), pa.array(cell, pa.int32()), batch.column("id"), _lists(x), pa.array(angle)],
+                ["space", "cell", "id", "vec", "angle"])
+
+    return records.select("space", F.col("id").cast("string"), F.col("vec").cast("array<double>")).mapInArrow(dealt, _VECTORS)
+
+
 class CellIndex:
     """Records dealt to cells, ready to be searched by any number of queries."""
 
-    def __init__(self, records: DataFrame, cells: dict[str, Cells]):
-        self.records, self.cells = records, cells
+    def __init__(self, records: DataFrame, known: dict[str, np.ndarray]):
+        """``records`` as ``deal`` returns them for the centroids ``known``; they are read several times."""
+        self.records, self.cells = records, {}
         self.spark: SparkSession = records.sparkSession
-
-    @classmethod
-    def build(cls, records: DataFrame) -> CellIndex:
-        """Index ``records (space, id, vec)``; vectors of one space have one width.
-
-        Cells are learned from a sample chosen by a hash of the id; all records are dealt.
-        """
-        spark = records.sparkSession
-        records = records.where("space IS NOT NULL AND id IS NOT NULL AND vec IS NOT NULL")
-        sizes = records.groupBy("space").agg(F.count("*").alias("n"))
-        chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("n") < LEARNED_FROM * 1_000_000
-        sample = records.select("space", "id", "vec").join(F.broadcast(sizes), "space").where(chosen).select("space", "n", "vec")
-
-        def learned(table: pa.Table) -> pa.Table:
-            x = _unit(_rows(table.column("vec").combine_chunks()))
-            x = x[x.any(axis=1)]
-            m = int(np.clip(table.column("n")[0].as_py() ** 0.5 / 2, 1, MAX_CELLS))
-            found = centroids(x, m) if len(x) else np.zeros((0, 1))
-            return pa.table({"space": pa.array([table.column("space")[0].as_py()] * len(found), pa.string()), "centroid": _lists(found)})
-
-        rows = sample.groupBy("space").applyInArrow(learned, "space string, centroid array<double>").toArrow()
-        spaces = np.array(rows.column("space").to_pylist(), object)
-        known = {space: _rows(rows.column("centroid").combine_chunks().filter(pa.array(spaces == space))) for space in set(spaces)}
-
-        def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for space, batch in _by_space(batches):
-                x = _unit(_rows(batch.column("vec")))
-                cell, angle = np.full(len(x), _ZERO_CELL), np.full(len(x), _RIGHT)
-                real = np.flatnonzero(x.any(axis=1))
-                if len(real) and space in known:
-                    near = x[real] @ known[space].T
-                    cell[real], angle[real] = near.argmax(axis=1), np.arccos(np.clip(near.max(axis=1), -1, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("space"), pa.array(cell, pa.int32()), batch.column("id"), _lists(x), pa.array(angle)],
-                    ["space", "cell", "id", "vec", "angle"])
-
-        own = _staged(records.select("space", F.col("id").cast("string"), F.col("vec").cast("array<double>")).mapInArrow(dealt, _VECTORS), "cells")
-        stats = own.groupBy("space", "cell").agg(F.count("*"), F.max("angle")).collect()
-        cells = {}
+        stats = records.groupBy("space", "cell").agg(F.count("*"), F.max("angle")).collect()
         for space in {row[0] for row in stats}:
             centre = known.get(space, np.zeros((0, 1)))
             sizes, angles, zeros = np.zeros(len(centre), np.int64), np.zeros(len(centre)), 0
@@ -159,8 +160,14 @@ class CellIndex:
                     zeros = n
                 else:
                     sizes[cell], angles[cell] = n, angle
-            cells[space] = Cells(centre, sizes, angles, zeros)
-        return cls(own, cells)
+            self.cells[space] = Cells(centre, sizes, angles, zeros)
+
+    @classmethod
+    def build(cls, records: DataFrame) -> CellIndex:
+        """Index ``records (space, id, vec)``; vectors of one space have one width."""
+        records = records.where("space IS NOT NULL AND id IS NOT NULL AND vec IS NOT NULL")
+        known = learn_centroids(records)
+        return cls(_staged(deal(records, known), "cells"), known)
 
     def _send(self, queries: DataFrame, again: bool) -> DataFrame:
         """Queries with the cells they go to: first the nearest ones, and then all others within ``reach``."""

@@ -166,10 +166,11 @@ class CollectionStore:
     # ---- writing --------------------------------------------------------
     def publish(self, descriptors: DataFrame | None = None,
                 records: DataFrame | None = None, rows: int | None = None,
-                created: tuple[str, ...] = ()) -> int:
+                created: tuple[str, ...] = (), index: dict | None = None) -> int:
         """Write a new version from the given tables (unchanged parts are
         carried over unchanged) and make it current.  Each collection in
-        ``created`` gets an empty table."""
+        ``created`` gets an empty table.  ``index`` describes the search index
+        of these records; one of records that are replaced is dropped."""
         current = self._pointer() if self._pointers() else {}
         version = self.version() + 1
         tag = f"v{version:08d}"
@@ -195,6 +196,9 @@ class CollectionStore:
             entry["records"] = current["records"]
             entry["base_rows"] = current.get("base_rows")
             entry["deltas"] = current.get("deltas", [])
+            index = index or current.get("index")
+        if index:
+            entry["index"] = index
         return self._commit(version, entry)
 
     def _commit(self, version: int, entry: dict) -> int:
@@ -202,11 +206,15 @@ class CollectionStore:
         fs.write_text_new(self.spark, f"{self.root}/_v{version:08d}.json", json.dumps(entry))
         return version
 
-    def upsert(self, records: DataFrame, descriptors: DataFrame | None = None) -> int:
+    def index(self) -> dict | None:
+        """What describes the search index of the current records, if they have one."""
+        return self._pointer().get("index")
+
+    def upsert(self, records: DataFrame, descriptors: DataFrame | None = None, index: dict | None = None) -> int:
         """Insert or replace ``records`` (one row per (collection, id); one
         without a vector is removed) by
         writing them as a new delta, together with new ``descriptors`` if
-        given, in one version; compacts the deltas into a new base once they
+        given and what describes their search ``index``, in one version; compacts the deltas into a new base once they
         outgrow their share of it.  Returns the new version."""
         current = self._pointer()
         version = self.version() + 1
@@ -225,9 +233,11 @@ class CollectionStore:
         entry = {"version": version, "descriptors": current["descriptors"],
                  "records": current["records"], "base_rows": base_rows, "deltas": deltas,
                  "created": current.get("created", {})}
+        if index:
+            entry["index"] = index
         self._commit(version, entry)
         if sum(d["rows"] for d in deltas) > max(COMPACT_MIN_ROWS, COMPACT_SHARE * base_rows):
-            return self.publish(records=self.records())
+            return self.publish(records=self.records(), index=index)
         return version
 
     def get_or_create(self, names: DataFrame, encoder: str | None = None,
