@@ -54,6 +54,10 @@ EXPANSION: dict[str, Callable[[Column], Column]] = {
 }
 
 
+#: Stands for an attachment of any other type.
+OTHER = "file"
+
+
 def _visited(part: Column) -> Column:
     """What the part leaves in the string, and its attachment if it is one."""
     piece, tokens = F.lit(None).cast("string"), F.lit(None).cast("long")
@@ -61,6 +65,9 @@ def _visited(part: Column) -> Column:
         piece = F.when(part["type"] == kind, F.lit(f"<{kind}>")).otherwise(piece)
         tokens = F.when(part["type"] == kind, count(part).cast("long")).otherwise(tokens)
     text = escaped(F.coalesce(part["text"], F.lit("")))
+    other = part["ref"].isNotNull() & ~F.coalesce(part["type"], F.lit("")).isin("text", *EXPANSION)
+    piece = F.when(other, F.concat(F.lit(f"<{OTHER}>"), text)).otherwise(piece)
+    tokens = F.when(other, F.lit(0).cast("long")).otherwise(tokens)
     return F.struct(F.coalesce(piece, text).alias("piece"), piece.isNull().alias("is_text"),
                     part["type"].alias("type"), part["ref"].alias("ref"), tokens.alias("tokens"))
 
@@ -72,7 +79,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
     learned, which are the texts of assistant turns; ``attachments`` (type,
     ref, tokens) in the order of their placeholders; and ``expanded_tokens``,
     their sum.  Null content, roles and texts are empty; a part of unknown
-    type counts as text.  Repeated turns stay.  Columns with the added names
+    type counts as text, or as an attachment of 0 tokens, followed by its text,
+    if it has a ref.  Repeated turns stay.  Columns with the added names
     are replaced, others stay.
     """
     head = F.concat(F.lit("<turn "), escaped(F.coalesce("role", F.lit(""))), F.lit(">"))
@@ -98,7 +106,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
 
 
 _TURN = re.compile(r"(?s)<turn ([^>]*)>(.*)</turn>\n")
-_PLACEHOLDER = re.compile("|".join(f"<{kind}>" for kind in EXPANSION))
+_PLACEHOLDER = re.compile("|".join(f"<{kind}>" for kind in [*EXPANSION, OTHER]))
 
 DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
            "formatted_chars long, expanded_tokens long")

@@ -1,5 +1,6 @@
 """Large counts, repeated ids and extra columns with clashing names change no result."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 import corpus_pipeline
-from quire.llm import decontaminate, lm, mixing, urls
+from quire.llm import chat, decontaminate, lm, mixing, urls
 
 
 def prose(seed, n):
@@ -83,3 +84,15 @@ def test_leaks_equal_a_comparison_of_all_windows(spark):
     found = decontaminate.find_leaks(docs, spark.createDataFrame(enumerate(items), "item_id long, text string")).collect()
     assert {(r.doc_id, x.item_id): (x.first_word, round(x.similarity, 9)) for r in found for x in r.leaks} == want
     assert len(want) > 40
+
+
+def test_attachments_of_unknown_types_are_recorded(spark):
+    part = lambda kind, text, ref: (kind, text, ref, None, None, None, None)
+    content = [part("text", "See <this>", None), part("video", None, "a.mp4"), part("code", "x < 1", "b.py"), part("poem", "la", None)]
+    turns = spark.createDataFrame([(1, 1, "assistant", content)], f"conv_id long, turn long, role string, content array<{chat.PART}>")
+    row = chat.format_turns(turns).first()
+    assert row.formatted == r"<turn assistant>See \lthis\g<file><file>x \l 1la</turn>" + "\n"
+    assert [(x.type, x.ref, x.tokens) for x in row.attachments] == [("video", "a.mp4", 0), ("code", "b.py", 0)]
+    assert [row.formatted[s.start : s.start + s.length] for s in row.loss] == [r"See \lthis\g", "la"]
+    said = "assistant\nSee <this>x < 1la\n"
+    assert chat.read_back(chat.format_turns(turns)).first().turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
