@@ -4,13 +4,13 @@ A store is a folder with:
 
 * ``_vNNNNNNNN.json`` pointer files, one per published version, naming the
   descriptor table and the records table of that version;
-* ``descriptors/vNNNNNNNN/``: one row per collection (name, metric,
+* ``descriptors/vNNNNNNNN-XXXXXXXX/``: one row per collection (name, metric,
   dimension, encoder, created_at);
-* ``records/vNNNNNNNN/``: the base snapshot, one row per (collection, id),
+* ``records/vNNNNNNNN-XXXXXXXX/``: the base snapshot, one row per (collection, id),
   partitioned by collection so a search reads only the collection it needs;
-* ``deltas/vNNNNNNNN/``: records upserted since the base, one folder per
+* ``deltas/vNNNNNNNN-XXXXXXXX/``: records upserted since the base, one folder per
   upsert, newest last;
-* ``created/vNNNNNNNN-N/``: the empty table that a collection created without
+* ``created/vNNNNNNNN-XXXXXXXX-N/``: the empty table that a collection created without
   records starts with; the pointer's ``created`` names it by collection.
 
 An upsert writes only its own records as a delta, so its cost follows the
@@ -23,13 +23,17 @@ compacts them into a new base.
 Readers take the highest pointer.  A writer writes a whole new version and
 then creates the next pointer, so a job that stops half-way leaves the
 previous version whole, and readers never see a partly written snapshot.
-One writer per store is assumed; a second publisher of the same version
-fails instead of overwriting.
+
+Several writers may work at once: each writes under names of its own, and only
+one of them gets the next version number.  An upsert that comes second is put
+on top of the version that came first, without writing its records again; a
+second whole snapshot of the records fails instead of hiding the first writer's.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +75,10 @@ COMPACT_MIN_ROWS = 100_000
 DESCRIPTOR_COLUMNS = [f.name for f in DESCRIPTOR_SCHEMA.fields]
 
 
+class StoreConflict(ValueError):
+    """Two writers described one collection differently at the same time."""
+
+
 class CollectionStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -118,8 +126,8 @@ class CollectionStore:
         return store
 
     # ---- reading --------------------------------------------------------
-    def descriptors(self) -> DataFrame:
-        p = self._pointer()
+    def descriptors(self, version: int | None = None) -> DataFrame:
+        p = self._pointer(version)
         return self.spark.read.schema(DESCRIPTOR_SCHEMA).parquet(p["descriptors"]).select(
             *DESCRIPTOR_COLUMNS)
 
@@ -166,25 +174,23 @@ class CollectionStore:
     # ---- writing --------------------------------------------------------
     def publish(self, descriptors: DataFrame | None = None,
                 records: DataFrame | None = None, rows: int | None = None,
-                created: tuple[str, ...] = (), index: dict | None = None) -> int:
+                created: tuple[str, ...] = (), index: dict | None = None, after: int | None = None) -> int:
         """Write a new version from the given tables (unchanged parts are
         carried over unchanged) and make it current.  Each collection in
         ``created`` gets an empty table.  ``index`` describes the search index
-        of these records; one of records that are replaced is dropped."""
-        current = self._pointer() if self._pointers() else {}
-        version = self.version() + 1
-        tag = f"v{version:08d}"
+        of these records; one of records that are replaced is dropped.
+
+        The tables were made from version ``after``, by default the current
+        one.  Raises FileExistsError if another writer has followed it by then."""
+        after = self.version() if after is None else after
+        current = self._pointer(after) if after else {}
+        version, tag = after + 1, self._tag(after + 1)
         entry = {"version": version, "created": dict(current.get("created", {}))}
         for n, name in enumerate(created):
             path = f"{self.root}/created/{tag}-{n}"
             self.spark.createDataFrame([], RECORD_SCHEMA).write.mode("errorifexists").parquet(path)
             entry["created"][name] = path
-        if descriptors is not None:
-            path = f"{self.root}/descriptors/{tag}"
-            descriptors.select(*DESCRIPTOR_COLUMNS).write.mode("errorifexists").parquet(path)
-            entry["descriptors"] = path
-        else:
-            entry["descriptors"] = current["descriptors"]
+        entry["descriptors"] = current["descriptors"] if descriptors is None else self._write_descriptors(descriptors, tag)
         if records is not None:
             path = f"{self.root}/records/{tag}"
             (records.select(*RECORD_COLUMNS).write.mode("errorifexists")
@@ -201,45 +207,82 @@ class CollectionStore:
             entry["index"] = index
         return self._commit(version, entry)
 
+    @staticmethod
+    def _tag(version: int) -> str:
+        """A folder name that no other writer of the same version takes."""
+        return f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+
     def _commit(self, version: int, entry: dict) -> int:
         fs.mkdirs(self.spark, self.root)
         fs.write_text_new(self.spark, f"{self.root}/_v{version:08d}.json", json.dumps(entry))
         return version
 
-    def index(self) -> dict | None:
-        """What describes the search index of the current records, if they have one."""
-        return self._pointer().get("index")
+    def index(self, version: int | None = None) -> dict | None:
+        """What describes the search index of the current or an earlier version's records, if they have one."""
+        return self._pointer(version).get("index")
 
-    def upsert(self, records: DataFrame, descriptors: DataFrame | None = None, index: dict | None = None) -> int:
+    def upsert(self, records: DataFrame, descriptors: DataFrame | None = None, index: dict | None = None,
+               after: int | None = None) -> int:
         """Insert or replace ``records`` (one row per (collection, id); one
         without a vector is removed) by
         writing them as a new delta, together with new ``descriptors`` if
         given and what describes their search ``index``, in one version; compacts the deltas into a new base once they
-        outgrow their share of it.  Returns the new version."""
-        current = self._pointer()
-        version = self.version() + 1
+        outgrow their share of it.  Returns the new version.
+
+        If another writer publishes first, the delta goes on top of that
+        version.  An ``index`` was made for version ``after``, so then
+        FileExistsError is raised and the caller makes it anew.  Raises
+        StoreConflict if both gave a collection another encoder or width."""
+        start = self.version() if after is None else after
+        current, tag = self._pointer(start), self._tag(start + 1)
         if descriptors is not None:
-            dpath = f"{self.root}/descriptors/v{version:08d}"
-            descriptors.select(*DESCRIPTOR_COLUMNS).write.mode("errorifexists").parquet(dpath)
-            current = dict(current, descriptors=dpath)
-        path = f"{self.root}/deltas/v{version:08d}"
+            descriptors = self._write_descriptors(descriptors, tag)
+        path = f"{self.root}/deltas/{tag}"
         (records.select(*RECORD_COLUMNS).write.mode("errorifexists")
          .partitionBy("collection").parquet(path))
-        rows = self._read_records(path).count()
-        deltas = current.get("deltas", []) + [{"path": path, "rows": rows}]
+        delta = {"path": path, "rows": self._read_records(path).count()}
         base_rows = current.get("base_rows")
         if base_rows is None:
             base_rows = self._read_records(current["records"]).count()
-        entry = {"version": version, "descriptors": current["descriptors"],
-                 "records": current["records"], "base_rows": base_rows, "deltas": deltas,
-                 "created": current.get("created", {})}
-        if index:
-            entry["index"] = index
-        self._commit(version, entry)
-        if sum(d["rows"] for d in deltas) > max(COMPACT_MIN_ROWS, COMPACT_SHARE * base_rows):
-            return self.publish(records=self.records(), index=index)
+        version, now = start + 1, current
+        while True:
+            entry = {"version": version, "descriptors": descriptors or now["descriptors"],
+                     "records": now["records"], "base_rows": now.get("base_rows") or base_rows,
+                     "deltas": now.get("deltas", []) + [delta], "created": now.get("created", {})}
+            if index:
+                entry["index"] = index
+            try:
+                self._commit(version, entry)
+                break
+            except FileExistsError:
+                if index:
+                    raise
+            before, version = now, self.version() + 1
+            now = self._pointer(version - 1)
+            if descriptors and now["descriptors"] != before["descriptors"]:
+                descriptors = self._write_descriptors(self._merged(descriptors, before["descriptors"], now["descriptors"]), self._tag(version))
+        if sum(d["rows"] for d in entry["deltas"]) > max(COMPACT_MIN_ROWS, COMPACT_SHARE * entry["base_rows"]):
+            try:
+                return self.publish(records=self.records(version=version), index=index, after=version)
+            except FileExistsError:
+                pass  # another writer went on from the deltas, and a later upsert compacts them
         return version
 
+    def _write_descriptors(self, descriptors: DataFrame, tag: str) -> str:
+        path = f"{self.root}/descriptors/{tag}"
+        descriptors.select(*DESCRIPTOR_COLUMNS).write.mode("errorifexists").parquet(path)
+        return path
+
+    def _merged(self, ours: str, before: str, theirs: str) -> DataFrame:
+        """The descriptors at ``ours`` with what another writer changed from ``before`` to ``theirs``."""
+        ours, before, theirs = (self.spark.read.schema(DESCRIPTOR_SCHEMA).parquet(x) for x in (ours, before, theirs))
+        changed = theirs.subtract(before)
+        both = ours.subtract(before).alias("a").join(changed.alias("b"), "name")
+        clash = both.where("NOT (a.dimension <=> b.dimension AND a.encoder <=> b.encoder AND a.metric <=> b.metric)").select("name").first()
+        if clash:
+            raise StoreConflict(f"another writer described collection {clash['name']} differently at the same time")
+        return ours.join(changed, "name", "left_anti").unionByName(changed)
+
     def get_or_create(self, names: DataFrame, encoder: str | None = None,
                       dimension: int | None = None) -> DataFrame:
         """Open each name in ``names`` (column ``name``), creating an empty
@@ -249,7 +292,8 @@ class CollectionStore:
         finds every collection and changes nothing.
         """
         asked = names.select("name").where(F.col("name").isNotNull()).distinct()
-        known = self.descriptors()
+        start = self.version()
+        known = self.descriptors(start)
         missing = asked.join(known.select("name"), "name", "left_anti")
         listing_existed = asked.join(known.select("name").withColumn("existed", F.lit(True)),
                                      "name", "left").fillna(False, ["existed"])
@@ -261,7 +305,10 @@ class CollectionStore:
                 F.lit(encoder).cast("string").alias("encoder"),
                 F.current_timestamp().alias("created_at"),
             )
-            self.publish(descriptors=known.unionByName(created), created=tuple(r["name"] for r in missing.collect()))
+            try:
+                self.publish(descriptors=known.unionByName(created), created=tuple(r["name"] for r in missing.collect()), after=start)
+            except FileExistsError:  # another writer may have created some of them
+                return self.get_or_create(names, encoder, dimension)
         descriptors = self.descriptors()
         counts = self.records().groupBy(F.col("collection").alias("name")).agg(
             F.count(F.lit(1)).alias("n_records"))
