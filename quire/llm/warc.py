@@ -13,6 +13,7 @@ store that Arrow opens.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import re
@@ -40,6 +41,7 @@ _READ_AT_ONCE = 8 << 20
 
 PACKAGES = "package string, records long, bytes long"
 RANGES = "package string, offset long, length long"
+LEFT_OUT = "package string, member string, reason string"
 RECORDS = ("page_id long, url string, record_type string, payload binary, payload_bytes long, "
            "payload_digest string, refers_to long")
 
@@ -109,32 +111,78 @@ def _stored(package: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[int, int]:
     return info.header_offset + 30 + int.from_bytes(head[26:28], "little") + int.from_bytes(head[28:30], "little"), info.file_size
 
 
+def _archives(package: zipfile.ZipFile) -> tuple[dict[str, tuple[int, int]], dict[str, str]]:
+    """Byte ranges of the archive members that can be read by range, and why the others can't."""
+    found, left_out = {}, {}
+    for info in package.infolist():
+        if not info.filename.startswith("archive/") or info.is_dir() or not info.file_size:
+            continue
+        if info.compress_type != zipfile.ZIP_STORED:
+            left_out[info.filename] = "compressed inside the package"
+            continue
+        start, size = _stored(package, info)
+        package.fp.seek(start)
+        if package.fp.read(2) == b"\x1f\x8b":
+            found[info.filename] = start, size
+        else:
+            left_out[info.filename] = "not in gzip members"
+    return found, left_out
+
+
+def _indexed(line: bytes) -> tuple[str, int, int] | None:
+    """File, offset and length that an index line names: JSON after the key, or the last columns of the older format."""
+    try:
+        if b"{" in line:
+            entry = json.loads(line[line.index(b"{"):])
+            return entry["filename"], int(entry["offset"]), int(entry["length"])
+        length, offset, name = line.split()[-3:]
+        return name.decode(), int(offset), int(length)
+    except (ValueError, KeyError, TypeError):
+        return None
+
+
+def _records_of(file: pa.NativeFile, start: int, size: int) -> Iterator[tuple[int, int]]:
+    """Byte ranges of the gzip members in a range, read piece by piece; one that is cut off at the end has none."""
+    unpack, first, at, end = zlib.decompressobj(31), start, start, start + size
+    while at < end and (data := file.read_at(min(_READ_AT_ONCE, end - at), at)):
+        for i in range(0, len(data), 1 << 16):
+            rest = data[i : i + (1 << 16)]
+            at += len(rest)
+            while rest:
+                unpack.decompress(rest)
+                rest = unpack.unused_data
+                if unpack.eof:
+                    yield first, at - len(rest) - first
+                    unpack, first = zlib.decompressobj(31), at - len(rest)
+
+
 def locate(packages: DataFrame) -> DataFrame:
     """Byte ranges of all records in ``packages (package)``, from their directories and indexes.
 
     The central directory, or its ZIP64 form in large packages, gives the
-    members.  A stored archive member that no index names is one range.
-    Compressed members cannot be read by range and are left out.
+    members.  Indexes may be gzipped, and name a record twice; lines that name
+    no record are ignored.  An archive member that no index names is read
+    through once, in small pieces, to find its records.  ``left_out`` lists the
+    members that cannot be read by range.
     """
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (x for batch in batches for x in batch.column("package").to_pylist()):
             store, place = _store(path)
             with store.open_input_file(place) as file, zipfile.ZipFile(file) as package:
-                members = {i.filename: _stored(package, i) for i in package.infolist()
-                           if i.compress_type == zipfile.ZIP_STORED and i.filename.startswith("archive/")}
-                seen, found = set(), []
+                members, _ = _archives(package)
+                seen, found = set(), set()
                 for name in package.namelist():
-                    if not (name.startswith("indexes/") and name.endswith((".cdxj", ".cdx"))):
+                    if not (name.startswith("indexes/") and name.removesuffix(".gz").endswith((".cdxj", ".cdx"))):
                         continue
-                    with package.open(name) as lines:
-                        for line in lines:
-                            entry = json.loads(line[line.index(b"{"):])
-                            member = entry["filename"] if "/" in entry["filename"] else f"archive/{entry['filename']}"
+                    with package.open(name) as packed:
+                        for entry in map(_indexed, gzip.open(packed) if name.endswith(".gz") else packed):
+                            member = entry and (entry[0] if "/" in entry[0] else f"archive/{entry[0]}")
                             if member in members:
                                 seen.add(member)
-                                found.append((members[member][0] + int(entry["offset"]), int(entry["length"])))
-                found += [span for name, span in members.items() if name not in seen and span[1]]
-                found.sort()
+                                found.add((members[member][0] + entry[1], entry[2]))
+                for name in members.keys() - seen:
+                    found.update(_records_of(file, *members[name]))
+                found = sorted(found)
                 for i in range(0, len(found), 10_000):
                     offsets, lengths = zip(*found[i : i + 10_000])
                     yield pa.RecordBatch.from_pydict({"package": [path] * len(offsets), "offset": offsets, "length": lengths})
@@ -142,17 +190,30 @@ def locate(packages: DataFrame) -> DataFrame:
     return packages.select("package").mapInArrow(located, RANGES)
 
 
-def _members(data: bytes) -> Iterator[bytes]:
-    while data:
-        unpack = zlib.decompressobj(31)
-        yield unpack.decompress(data)
-        data = unpack.unused_data
+def left_out(packages: DataFrame) -> DataFrame:
+    """Archive members of ``packages (package)`` that ``locate`` has no ranges for, with the reason."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (x for batch in batches for x in batch.column("package").to_pylist()):
+            store, place = _store(path)
+            with store.open_input_file(place) as file, zipfile.ZipFile(file) as package:
+                if found := _archives(package)[1]:
+                    yield pa.RecordBatch.from_pydict({"package": [path] * len(found), "member": list(found), "reason": list(found.values())})
+
+    return packages.select("package").mapInArrow(listed, LEFT_OUT)
+
+
+def _digest(named: str | None) -> str | None:
+    """A SHA-1 in base 32 or hex as lower-case hex; any other digest as it stands."""
+    kind, _, value = (named or "").partition(":")
+    if kind.lower() == "sha1" and re.fullmatch(r"[A-Za-z2-7]{32}", value):
+        return base64.b32decode(value.upper()).hex()
+    return value.lower() if kind.lower() == "sha1" else named
 
 
 def _parsed(record: bytes) -> tuple | None:
     """Fields of a response or revisit record; other kinds have none."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode().split("\r\n")[1:])}
+    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode(errors="replace").split("\r\n")[1:])}
     kind = fields.get("warc-type")
     if kind not in ("response", "revisit"):
         return None
@@ -161,16 +222,16 @@ def _parsed(record: bytes) -> tuple | None:
     if kind == "response":
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
     else:
-        size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-        digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-        payload = None
+        length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+        size, digest, payload = int(length[1]) if length else None, _digest(fields.get("warc-payload-digest")), None
     return page("warc-record-id"), fields.get("warc-target-uri"), kind, payload, size, digest, page("warc-refers-to")
 
 
 def read_records(ranges: DataFrame) -> DataFrame:
     """The records at ``ranges (package, offset, length)``.
 
-    A revisit has no payload, but the size and digest of the one it refers to.
+    A revisit has no payload, but the size and digest of the one it refers to,
+    as far as its headers tell; digests other than SHA-1 keep their prefix.
     Ranges that follow each other are fetched together, up to a few megabytes.
     """
     names = [x.split()[0] for x in RECORDS.split(", ")]
@@ -188,7 +249,8 @@ def read_records(ranges: DataFrame) -> DataFrame:
                 store, place = _store(path)
                 with store.open_input_file(place) as file:
                     data = file.read_at(end - start, start)
-                rows = [row for record in _members(data) if (row := _parsed(record))]
+                cuts = ((at - start, at - start + size) for _, at, size in spans[i:j])
+                rows = [row for a, b in cuts if (row := _parsed(zlib.decompress(data[a:b], 31)))]
                 for k in range(0, len(rows), 500):
                     columns = zip(*rows[k : k + 500])
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
