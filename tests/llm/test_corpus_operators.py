@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quire.llm import chat, decontaminate, graph, jaccard, language, lines, lm, mixing, quality, urls, warc, words
@@ -167,10 +168,10 @@ def test_repeated_lines(spark):
     near = long.replace(long.split()[30], "zz", 1)
     docs = frame(spark, [f"{long}\nshort line", f"first {prose(8, 9)}\n{long.upper()}!", near, "short line", f"{long}\n", None])
     got = {(r.doc_id, r.line): (r.kept_doc_id, r.kept_line) for r in lines.repeated_lines(docs).collect()}
-    assert set(got) == {(1, 1), (4, 0), (2, 0)} and set(got.values()) == {(0, 0)}
+    assert got == {(1, 1): (0, 0), (4, 0): (0, 0), (2, 0): (0, 0), (3, 0): (0, 1)}
     kept = {r.doc_id: r.text for r in lines.dedupe_lines(docs).collect()}
-    assert kept[0] == f"{long}\nshort line" and kept[1] == f"first {prose(8, 9)}" and kept[3] == "short line"
-    assert 4 not in kept and kept[5] is None
+    assert kept[0] == f"{long}\nshort line" and kept[1] == f"first {prose(8, 9)}" and kept[5] is None
+    assert 3 not in kept and 4 not in kept
 
 
 def test_repeated_lines_without_spaces(spark):
@@ -181,7 +182,53 @@ def test_repeated_lines_without_spaces(spark):
         near = line[:12] + "x" + line[13:]
         texts += [f"{line}\n{line[:9]}", f"{other}\n{line}\u3002", near, line[:9]]
     got = {(r.doc_id, r.line) for r in lines.repeated_lines(frame(spark, texts)).collect()}
-    assert got == {(i + k, 2 - k) for i in (0, 4, 8) for k in (1, 2)}
+    assert got == {(i + k, line) for i in (0, 4, 8) for k, line in ((1, 1), (2, 0), (3, 0))}
+
+
+def test_short_lines_repeat_too(spark):
+    docs = frame(spark, ["one two three four\n\n", "Yes!\none two three four five\n\n", "yes", "no", "one two three"])
+    got = {(r.doc_id, r.line): (r.kept_doc_id, r.kept_line) for r in lines.repeated_lines(docs).collect()}
+    assert got == {(1, 1): (0, 0), (2, 0): (1, 0)}
+
+
+def test_links_missing_in_a_large_set_are_fewer_than_its_lines(spark):
+    base = [prose(500 + i, 20).split() for i in range(3)]
+    texts = [" ".join([*base[i % 3][:-1], f"end{'abcdefghij'[i // 30]}{'abcdefghij'[i // 3 % 10]}"]) for i in range(240)]
+    docs = frame(spark, texts).withColumn("row", F.col("doc_id"))
+    keys = lines.line_prints(docs).localCheckpoint()
+    members = keys.select(F.lit(1).cast("long").alias("a"), F.col("key").alias("b"))
+    linked = spark.createDataFrame([], "node long, component long")
+    links = lines._missing_links(docs, members, keys, linked).localCheckpoint()
+    assert links.count() < 2 * len(texts)
+    group = {r.node: r.component for r in graph.components(links).collect()}
+    found = {(r.doc_id % 3, group[r.key]) for r in keys.collect()}
+    assert len(group) == len(texts) and len(found) == len({x for _, x in found}) == 3
+
+
+def test_word_edits_and_shared_runs():
+    rng, pairs = random.Random(5), []
+    for n in [4, 5, 9, 10, 20, 45, 60, 200] * 25:
+        line = [rng.randrange(1, 60) for _ in range(n)]
+        other = list(line)
+        for _ in range(rng.randint(0, n // 5)):
+            at = rng.randrange(len(other))
+            other[at : at + rng.randint(0, 1)] = [rng.randrange(1, 60)] * rng.randint(0, 1)
+        pairs.append((np.array(line, np.uint16), np.array(other, np.uint16)))
+    edits = lines.word_edits(*zip(*pairs))
+    for (s, t), found in zip(pairs, edits):
+        row = list(range(len(t) + 1))
+        for i, x in enumerate(s, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(t, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        assert found == row[-1]
+        if found <= max(len(s), len(t)) // 5:
+            ranks = np.zeros(1 << 20, np.uint8)
+            (own, _, at), (others, _, there) = (
+                lines.lookup_runs(words.mix(x.astype(np.uint64)), np.array([0]), np.array([len(x)]), ranks) for x in (s, t))
+            i, j = np.nonzero(own[:, None] == others)
+            n, m = np.full(len(i), len(s)), np.full(len(i), len(t))
+            assert lines._fits(n, at[i], m, there[j]).any() or min(len(s), len(t)) < 4
 
 
 def test_similar_lines_against_all_pairs(spark):
