@@ -191,6 +191,12 @@ def test_short_lines_repeat_too(spark):
     assert got == {(1, 1): (0, 0), (2, 0): (1, 0)}
 
 
+def test_frequent_runs_are_counted_in_all_texts(spark):
+    docs = frame(spark, ["ka lo"] * 40 + [None]).withColumn("row", F.col("doc_id") * 64 + 1)
+    ranks = lines._run_ranks(docs)
+    assert ranks.max() == 5 and np.count_nonzero(ranks) <= 2
+
+
 def test_links_missing_in_a_large_set_are_fewer_than_its_lines(spark):
     base = [prose(500 + i, 20).split() for i in range(3)]
     texts = [" ".join([*base[i % 3][:-1], f"end{'abcdefghij'[i // 30]}{'abcdefghij'[i // 3 % 10]}"]) for i in range(240)]
