@@ -78,7 +78,7 @@ def nearest_papers(spark: SparkSession, records: DataFrame, queries: DataFrame)
                 widths, starts = vectors.value_lengths().to_numpy(zero_copy_only=False), vectors.offsets.to_numpy()
                 values = vectors.values.to_numpy(zero_copy_only=False).astype(np.float64)
                 for name in np.unique(names):
-                    for members, unit, width, _ in block["by_collection"].get(str(name), []):
+                    for members, asking, width, _ in block["by_collection"].get(str(name), []):
                         rows = np.flatnonzero((names == name) & (widths == width))
                         if not len(rows):
                             continue
@@ -87,7 +87,7 @@ def nearest_papers(spark: SparkSession, records: DataFrame, queries: DataFrame)
                         step = max(1, MAX_TILE_VALUES // len(rows))
                         for i in range(0, len(members), step):
                             asked = members[i:i + step]
-                            query, *rest = _tile(own, papers[rows], ids[rows], unit[i:i + step], k[asked])
+                            query, *rest = _tile(own, papers[rows], ids[rows], unit_rows(asking[i:i + step].astype(np.float64)), k[asked])
                             held.append((asked[query], *rest))
                             size += len(query)
                 if size > 4 * int(k.sum()) + 1024:
